@@ -19,6 +19,7 @@ from stepflow.functions.time import (
     hours_between,
     minute_index,
     minutes_between,
+    ntz_literal,
     truncate_to_hour,
     truncate_to_minute,
 )
@@ -42,6 +43,7 @@ __all__ = [
     "left_fold_sum",
     "minute_index",
     "minutes_between",
+    "ntz_literal",
     "output_volume_ml",
     "truncate_to_hour",
     "truncate_to_minute",

@@ -74,3 +74,9 @@ def hours_between(start: Column, end: Column) -> Column:
         + minutes.cast("double") / 60.0
         + seconds.cast("double") / 3600.0
     )
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ISO text."""
+    text = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+    return F.expr(f"TIMESTAMP_NTZ'{text}'")
