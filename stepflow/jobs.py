@@ -26,8 +26,8 @@ from stepflow.plans import reports as REP
 from stepflow.sources import events as E
 from stepflow.sources.tables import create_namespace, materialize_table, preview_table
 
-# Default period of the clipped timeline report.
-DEFAULT_PERIOD = (dt.datetime(2150, 1, 1), dt.datetime(2151, 1, 1))
+# Period of the clipped timeline report unless one is given.
+DEFAULT_PERIOD = REP.DEFAULT_PERIOD
 
 
 def _path(folder: str, table: str) -> str:

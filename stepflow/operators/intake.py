@@ -74,3 +74,21 @@ def map_categories(
 def contributing_intervals(events: DataFrame) -> DataFrame:
     """Filters, bolus rewrite and rate check: the intervals that shape the timeline."""
     return drop_null_rates(spread_bolus(exclude_category(filter_volume_unit(events))))
+
+
+# Reference SQL (DuckDB, over a view named inputevents) for the row steps.
+_TWELVE = (
+    "subject_id, hadm_id, stay_id, starttime, endtime, itemid, amount, amountuom, "
+    "rate, rateuom, ordercategoryname, ordercategorydescription"
+)
+FILTER_VOLUME_UNIT_SQL = f"SELECT {_TWELVE} FROM inputevents WHERE amountuom = 'ml'"
+EXCLUDE_CATEGORY_SQL = f"SELECT {_TWELVE} FROM inputevents WHERE ordercategoryname <> '16-Pre Admission/Non-ICU'"
+SPREAD_BOLUS_SQL = """
+SELECT subject_id, hadm_id, stay_id, starttime,
+       CASE WHEN ordercategorydescription = 'Bolus' THEN starttime + INTERVAL 1 HOUR ELSE endtime END AS endtime,
+       itemid, amount, amountuom,
+       CASE WHEN ordercategorydescription = 'Bolus' THEN amount ELSE rate END AS rate,
+       CASE WHEN ordercategorydescription = 'Bolus' THEN 'mL/hour' ELSE rateuom END AS rateuom,
+       ordercategoryname, ordercategorydescription
+FROM inputevents
+"""

@@ -71,3 +71,49 @@ def daily_net_balance(rates: DataFrame, outputs: DataFrame) -> DataFrame:
         ov.alias("output_volume"),
         (iv - ov).alias("net_balance"),
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) for output and balance.
+_ML = "CASE WHEN valueuom IN ('ml', 'mL') THEN value WHEN valueuom = 'L' THEN value * 1000 END"
+_K = "subject_id, hadm_id, stay_id"
+_SAME = " AND ".join(f"i.{k} IS NOT DISTINCT FROM o.{k}" for k in SERIES_KEYS)
+
+OUTPUT_TOTALS_SQL = f"""
+SELECT {_K}, coalesce(sum({_ML}), 0) AS output_volume, count({_ML}) AS n_rows
+FROM outputevents GROUP BY {_K}
+"""
+
+
+def _net_sql(intake: str, output: str, extra: str = "") -> str:
+    keys = ", ".join(f"coalesce(i.{k}, o.{k}) AS {k}" for k in SERIES_KEYS)
+    extra_key = f", coalesce(i.{extra}, o.{extra}) AS {extra}" if extra else ""
+    extra_on = f" AND i.{extra} = o.{extra}" if extra else ""
+    return f"""
+SELECT {keys}{extra_key},
+       coalesce(i.intake_volume, 0) AS intake_volume, coalesce(o.output_volume, 0) AS output_volume,
+       coalesce(i.intake_volume, 0) - coalesce(o.output_volume, 0) AS net_balance
+FROM ({intake}) i FULL OUTER JOIN ({output}) o ON {_SAME}{extra_on}
+"""
+
+
+def _stay_net_sql() -> str:
+    from stepflow.plans.rates import FLUID_AMOUNTS_SQL
+
+    intake = f"SELECT {_K}, sum(total_amount) AS intake_volume FROM ({FLUID_AMOUNTS_SQL}) a GROUP BY {_K}"
+    output = f"SELECT {_K}, output_volume FROM ({OUTPUT_TOTALS_SQL}) t"
+    return _net_sql(intake, output)
+
+
+def _daily_net_sql() -> str:
+    from stepflow.plans.reports import DAILY_INTAKE_SQL
+
+    intake = f"SELECT {_K}, day, total_amount AS intake_volume FROM ({DAILY_INTAKE_SQL}) d"
+    output = (
+        f"SELECT {_K}, CAST(charttime AS DATE) AS day, coalesce(sum({_ML}), 0) AS output_volume "
+        f"FROM outputevents WHERE charttime IS NOT NULL GROUP BY {_K}, CAST(charttime AS DATE)"
+    )
+    return _net_sql(intake, output, "day")
+
+
+STAY_NET_BALANCE_SQL = _stay_net_sql()
+DAILY_NET_BALANCE_SQL = _daily_net_sql()

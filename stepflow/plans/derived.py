@@ -157,3 +157,20 @@ def merge_late_rows(
 
 def table_name(namespace: str, table: str) -> str:
     return quote(f"{namespace}.{table}")
+
+
+# Reference SQL (DuckDB, over a view named inputevents) for the build summaries:
+# both stored tables hold exactly the rows of the rates timeline.
+def _build_sql(action: str | None) -> str:
+    from stepflow.plans.rates import FLUID_RATES_SQL
+
+    extra = f", '{action}' AS action" if action else ""
+    return f"""
+SELECT 'fluid_rates' AS table_name, count(*) AS row_count{extra} FROM ({FLUID_RATES_SQL}) r
+UNION ALL
+SELECT 'fluid_amounts' AS table_name, count(*) AS row_count{extra} FROM ({FLUID_RATES_SQL}) r
+"""
+
+
+BUILD_DERIVED_TABLES_SQL = _build_sql(None)
+RESUME_DERIVED_BUILD_SQL = _build_sql("written")

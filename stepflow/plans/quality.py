@@ -188,3 +188,69 @@ def bolus_summary(events: DataFrame) -> DataFrame:
 def spread_bolus_view(events: DataFrame) -> DataFrame:
     """The bolus rewrite over the timeline columns, applied to every row."""
     return spread_bolus(events.select(*TIMELINE_INPUT_COLUMNS))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the audits.
+_TWELVE = ", ".join(TIMELINE_INPUT_COLUMNS)
+_ALL = ", ".join(ALL_COLUMNS)
+_IS_BOLUS = "coalesce(ordercategorydescription = 'Bolus', false)"
+_FLAGS_SQL = f"""
+       NOT coalesce(amountuom = 'ml', false) AS bad_unit,
+       (ordercategoryname IS NULL OR coalesce(ordercategoryname = '16-Pre Admission/Non-ICU', false)) AS bad_category,
+       {_IS_BOLUS} AS is_bolus,
+       (({_IS_BOLUS} AND amount IS NULL) OR (NOT {_IS_BOLUS} AND rate IS NULL)) AS no_rate,
+       (starttime IS NULL OR (endtime IS NULL AND NOT {_IS_BOLUS})) AS null_time,
+       (NOT {_IS_BOLUS} AND coalesce(endtime < starttime, false)) AS reversed,
+       (NOT {_IS_BOLUS} AND coalesce(endtime = starttime, false)) AS zero_length,
+       (subject_id IS NULL OR hadm_id IS NULL OR stay_id IS NULL) AS null_key"""
+
+SCAN_INPUT_EVENTS_SQL = f"SELECT {_TWELVE} FROM inputevents"
+
+VALIDATE_INPUT_EVENTS_SQL = f"""
+SELECT {_TWELVE},{_FLAGS_SQL},
+       count(*) OVER (PARTITION BY {_ALL}) > 1 AS repeated
+FROM inputevents
+"""
+
+QUARANTINE_INPUT_EVENTS_SQL = f"""
+SELECT {_TWELVE},
+       CASE WHEN bad_unit THEN 'bad_unit' WHEN bad_category THEN 'bad_category'
+            WHEN no_rate THEN 'no_rate' WHEN null_time THEN 'null_time'
+            WHEN reversed THEN 'reversed' WHEN null_key THEN 'null_key' END AS reason
+FROM (SELECT {_TWELVE},{_FLAGS_SQL} FROM inputevents) AS flagged
+WHERE bad_unit OR bad_category OR no_rate OR null_time OR reversed OR null_key
+"""
+
+DEDUPE_INPUT_EVENTS_SQL = f"SELECT {_ALL}, count(*) AS n_copies FROM inputevents GROUP BY {_ALL}"
+
+UNIT_PROFILE_SQL = """
+SELECT amountuom, rateuom, count(*) AS n_rows, coalesce(amountuom = 'ml', false) AS counted
+FROM inputevents GROUP BY amountuom, rateuom
+"""
+
+LATE_CHARTING_AUDIT_SQL = """
+SELECT CAST(r AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE delay > 24) AS n_late, max(delay) AS max_delay_hours
+FROM (SELECT coalesce(endtime, starttime) AS r,
+             epoch(storetime - coalesce(endtime, starttime)) / 3600 AS delay
+      FROM inputevents WHERE coalesce(endtime, starttime) IS NOT NULL) AS d
+GROUP BY CAST(r AS DATE)
+"""
+
+EVENTS_OUTSIDE_STAY_SQL = f"""
+SELECT {", ".join("e." + c for c in TIMELINE_INPUT_COLUMNS)}, s.intime, s.outtime
+FROM inputevents e JOIN icustays s ON e.stay_id = s.stay_id
+WHERE coalesce(e.starttime < s.intime, false) OR coalesce(e.starttime > s.outtime, false)
+   OR coalesce(e.endtime > s.outtime, false)
+"""
+
+ORPHAN_INPUT_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT {", ".join("e." + c for c in TIMELINE_INPUT_COLUMNS)},
+         CASE WHEN e.stay_id IS NULL THEN 'null_stay'
+              WHEN s.stay_id IS NULL THEN 'unknown_stay'
+              WHEN e.subject_id IS NULL OR e.hadm_id IS NULL
+                   OR e.subject_id <> s.subject_id OR e.hadm_id <> s.hadm_id THEN 'key_mismatch' END AS reason
+  FROM inputevents e LEFT JOIN icustays s ON e.stay_id = s.stay_id
+) AS o WHERE reason IS NOT NULL
+"""

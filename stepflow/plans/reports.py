@@ -24,6 +24,9 @@ from stepflow.operators.intake import contributing_intervals
 from stepflow.operators.lookup import covering_value
 from stepflow.operators.prefix import CHUNK, SERIES, running_aggregate, series_struct, time_chunk
 from stepflow.operators.timeline import SERIES_KEYS
+from stepflow.plans.rates import CONTRIBUTING_INTERVALS_SQL as _C
+from stepflow.plans.rates import FLUID_AMOUNTS_SQL as _A
+from stepflow.plans.rates import FLUID_RATES_SQL as _R
 from stepflow.plans.rates import RATE_COLUMNS, amounts_from_rates
 
 EPS = 1e-9
@@ -31,6 +34,9 @@ EPS = 1e-9
 # Far-future instant that sorts after every real time.
 END_OF_TIME = dt.datetime(9999, 12, 31, 0, 0)
 
+# Default period of the clipped timeline report.
+DEFAULT_PERIOD = (dt.datetime(2150, 1, 1), dt.datetime(2151, 1, 1))
+
 
 def _keys() -> list[Column]:
     return [F.col(k) for k in SERIES_KEYS]
@@ -362,10 +368,11 @@ def stays_without_intake(rates: DataFrame, stays: DataFrame) -> DataFrame:
 def hourly_rate_grid(rates: DataFrame, stays: DataFrame) -> DataFrame:
     """Total rate on every hour of each closed stay, summed over its series."""
     start_hour = F.floor(minute_index(F.col("intime")) / 60) * 60
-    grid = stays.filter(F.col("outtime").isNotNull()).select(
+    end_hour = F.floor(minute_index(F.col("outtime")) / 60) * 60
+    grid = stays.filter(F.col("outtime").isNotNull() & (end_hour >= start_hour)).select(
         "stay_id",
         F.explode(
-            F.sequence(start_hour, F.floor(minute_index(F.col("outtime")) / 60) * 60, F.lit(60).cast("long"))
+            F.sequence(start_hour, end_hour, F.lit(60).cast("long"))
         ).alias("_mi"),
         F.col("outtime"),
     )
@@ -452,3 +459,198 @@ def item_usage(events: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_stays"), F.lit(0)).cast("long").alias("n_stays"),
         "ml_amount",
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the reports.
+_K = "subject_id, hadm_id, stay_id"
+_SAME_SERIES = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in SERIES_KEYS)
+_CATS = ", ".join(CATEGORIES)
+
+
+def _ts(value: dt.datetime) -> str:
+    return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+
+
+TOP_STAYS_BY_VOLUME_SQL = f"""
+SELECT * FROM (
+  SELECT {_K}, total_volume,
+         CAST(row_number() OVER (ORDER BY total_volume DESC NULLS LAST, {_K}) AS INTEGER) AS rank
+  FROM (SELECT {_K}, sum(total_amount) AS total_volume FROM ({_A}) a
+        WHERE stay_id IS NOT NULL GROUP BY {_K}) t
+) r WHERE rank <= 100
+"""
+
+_SERIES_SUMS = f"SELECT {_K}, {', '.join(f'sum({c}) AS {c}' for c in CATEGORIES)} FROM ({_A}) a GROUP BY {_K}"
+STAY_CATEGORY_VOLUMES_SQL = "\nUNION ALL\n".join(
+    f"SELECT {_K}, '{c}' AS category, coalesce({c}, 0) AS volume FROM ({_SERIES_SUMS}) s" for c in CATEGORIES
+)
+
+_PER_STAY = (
+    f"SELECT stay_id, {', '.join(f'sum(coalesce({c}, 0)) AS {c}' for c in CATEGORIES)} "
+    f"FROM ({_A}) a WHERE stay_id IS NOT NULL GROUP BY stay_id"
+)
+CAREUNIT_CATEGORY_VOLUMES_SQL = f"""
+WITH matched AS (SELECT s.first_careunit, p.* FROM ({_PER_STAY}) p JOIN icustays s ON p.stay_id = s.stay_id),
+long AS ({" UNION ALL ".join(f"SELECT first_careunit, '{c}' AS category, sum({c}) AS volume, count(*) AS n_stays FROM matched GROUP BY first_careunit" for c in CATEGORIES)}),
+units AS (SELECT DISTINCT first_careunit FROM icustays),
+cats AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in CATEGORIES)}) v(category))
+SELECT u.first_careunit, c.category, coalesce(l.volume, 0) AS volume, CAST(coalesce(l.n_stays, 0) AS BIGINT) AS n_stays
+FROM units u CROSS JOIN cats c
+LEFT JOIN long l ON l.first_careunit = u.first_careunit AND l.category = c.category
+"""
+
+FIRST_DAY_INTAKE_SQL = f"""
+SELECT s.stay_id, s.subject_id, s.hadm_id, s.intime, coalesce(v.vol, 0) AS first_day_volume
+FROM icustays s LEFT JOIN (
+  SELECT stay_id, sum(CASE WHEN hi > lo THEN total_rate * date_diff('minute', lo, hi) / 60 END) AS vol
+  FROM (SELECT r.stay_id, r.total_rate,
+               greatest(date_trunc('minute', r.starttime), date_trunc('minute', s.intime)) AS lo,
+               least(date_trunc('minute', r.endtime), date_trunc('minute', s.intime) + INTERVAL 24 HOUR) AS hi
+        FROM ({_R}) r JOIN icustays s ON r.stay_id = s.stay_id
+        WHERE r.starttime IS NOT NULL AND r.endtime IS NOT NULL) o
+  GROUP BY stay_id) v ON s.stay_id = v.stay_id
+"""
+
+STAYS_WITHOUT_INTAKE_SQL = f"""
+SELECT stay_id, subject_id, hadm_id, first_careunit, intime FROM icustays
+WHERE stay_id NOT IN (SELECT stay_id FROM ({_R}) r WHERE stay_id IS NOT NULL)
+"""
+
+INTAKE_PER_KG_SQL = f"""
+WITH intake AS (SELECT {_K}, sum(total_amount) AS intake_volume FROM ({_A}) a GROUP BY {_K}),
+firsts AS (SELECT {_K}, min(starttime) AS t0 FROM inputevents
+           WHERE patientweight > 0 AND starttime IS NOT NULL GROUP BY {_K}),
+w AS (SELECT a.subject_id, a.hadm_id, a.stay_id, min(a.patientweight) AS weight_kg
+      FROM inputevents a JOIN firsts b ON {_SAME_SERIES} AND a.starttime = b.t0
+      WHERE a.patientweight > 0 GROUP BY a.subject_id, a.hadm_id, a.stay_id)
+SELECT a.subject_id, a.hadm_id, a.stay_id, b.weight_kg, a.intake_volume, a.intake_volume / b.weight_kg AS ml_per_kg
+FROM intake a LEFT JOIN w b ON {_SAME_SERIES}
+"""
+
+PEAK_TOTAL_RATE_SQL = f"""
+WITH s AS (SELECT {_K}, starttime, total_rate FROM ({_R}) r WHERE starttime IS NOT NULL AND endtime > starttime),
+p AS (SELECT {_K}, max(total_rate) AS peak FROM s GROUP BY {_K})
+SELECT a.subject_id, a.hadm_id, a.stay_id, a.peak AS peak_total_rate, min(b.starttime) AS peak_start
+FROM p a JOIN s b ON {_SAME_SERIES} AND b.total_rate >= a.peak - 1e-9
+GROUP BY a.subject_id, a.hadm_id, a.stay_id, a.peak
+"""
+
+NEGATIVE_RATE_SEGMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT {_K}, starttime, endtime, total_rate,
+         list_filter([{", ".join(f"CASE WHEN {c} < -1e-9 THEN '{c}' END" for c in CATEGORIES)}], lambda x: x IS NOT NULL)
+           AS negative_categories
+  FROM ({_R}) r
+) n WHERE len(negative_categories) > 0
+"""
+
+LONG_RATE_SEGMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {_K}, starttime, endtime, '{c}' AS category, {c} AS rate FROM ({_R}) r WHERE abs({c}) > 1e-9"
+    for c in CATEGORIES
+)
+
+_P1, _P2 = _ts(DEFAULT_PERIOD[0]), _ts(DEFAULT_PERIOD[1])
+RATES_IN_PERIOD_SQL = f"""
+SELECT {_K}, greatest(starttime, {_P1}) AS starttime,
+       CASE WHEN endtime IS NULL THEN {_P2} ELSE least(endtime, {_P2}) END AS endtime,
+       {_CATS}, total_rate
+FROM ({_R}) r
+WHERE starttime IS NOT NULL
+  AND ((starttime < {_P2} AND (endtime IS NULL OR endtime > {_P1}))
+       OR (endtime = starttime AND starttime >= {_P1} AND starttime < {_P2}))
+"""
+
+
+def _sliced_sql(unit: str) -> str:
+    step = "INTERVAL 1 HOUR" if unit == "hour" else "INTERVAL 1 DAY"
+    return f"""
+SELECT *, unnest(generate_series(date_trunc('{unit}', lo), date_trunc('{unit}', hi - INTERVAL 1 MINUTE), {step})) AS slice
+FROM (SELECT *, date_trunc('minute', starttime) AS lo, date_trunc('minute', endtime) AS hi
+      FROM ({_R}) r WHERE starttime IS NOT NULL AND endtime IS NOT NULL) b
+WHERE hi > lo
+"""
+
+
+_M_HOUR = "date_diff('minute', greatest(lo, slice), least(hi, slice + INTERVAL 1 HOUR))"
+_M_DAY = "date_diff('minute', greatest(lo, slice), least(hi, slice + INTERVAL 1 DAY))"
+HOURLY_INTAKE_SQL = f"""
+SELECT {_K}, slice AS hour_start, sum(total_rate * {_M_HOUR} / 60) AS total_amount
+FROM ({_sliced_sql("hour")}) h GROUP BY {_K}, slice
+"""
+DAILY_INTAKE_SQL = f"""
+SELECT {_K}, day, {_CATS}, {" + ".join(CATEGORIES)} AS total_amount FROM (
+  SELECT {_K}, CAST(slice AS DATE) AS day, {", ".join(f"sum({c} * {_M_DAY} / 60) AS {c}" for c in CATEGORIES)}
+  FROM ({_sliced_sql("day")}) d GROUP BY {_K}, slice
+) t
+"""
+
+CUMULATIVE_INTAKE_SQL = f"""
+SELECT {_K}, starttime, endtime, total_amount,
+       sum(total_amount) OVER (PARTITION BY {_K} ORDER BY coalesce(endtime, {_ts(END_OF_TIME)})
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_amount
+FROM ({_A}) a
+"""
+
+_SAME_AS_PREV = " AND ".join(f"abs({c} - lag({c}) OVER w) <= 1e-9" for c in CATEGORIES)
+MERGED_RATE_SEGMENTS_SQL = f"""
+WITH s AS (SELECT * FROM ({_R}) r WHERE starttime IS NOT NULL AND endtime > starttime),
+f AS (SELECT *, CASE WHEN lag(endtime) OVER w = starttime AND {_SAME_AS_PREV} THEN 0 ELSE 1 END AS brk
+      FROM s WINDOW w AS (PARTITION BY {_K} ORDER BY starttime)),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY {_K} ORDER BY starttime ROWS UNBOUNDED PRECEDING) AS grp FROM f)
+SELECT {_K}, min(starttime) AS starttime, max(endtime) AS endtime,
+       {", ".join(f"arg_min({c}, starttime) AS {c}" for c in CATEGORIES)}, arg_min(total_rate, starttime) AS total_rate
+FROM g GROUP BY {_K}, grp
+"""
+
+_SEG_TOTAL = " + ".join(f"{c} * (date_diff('minute', starttime, endtime) / 60)" for c in CATEGORIES)
+INFUSION_EPISODES_SQL = f"""
+WITH s AS (SELECT {_K}, starttime, endtime, total_rate, {_SEG_TOTAL} AS total_amount
+           FROM ({_R}) r WHERE starttime IS NOT NULL AND endtime > starttime AND total_rate > 1e-9),
+l AS (SELECT *, lag(endtime) OVER (PARTITION BY {_K} ORDER BY starttime) AS pe FROM s),
+g AS (SELECT *, sum(CASE WHEN pe = starttime THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY {_K} ORDER BY starttime ROWS UNBOUNDED PRECEDING) AS grp FROM l)
+SELECT {_K}, min(starttime) AS episode_start, max(endtime) AS episode_end, sum(total_amount) AS episode_volume
+FROM g GROUP BY {_K}, grp
+"""
+
+MAX_CONCURRENT_INFUSIONS_SQL = f"""
+WITH iv AS (SELECT * FROM ({_C}) c WHERE starttime IS NOT NULL AND starttime < endtime),
+pts AS (SELECT {_K}, starttime AS t, 1 AS d FROM iv UNION ALL SELECT {_K}, endtime AS t, -1 AS d FROM iv),
+net AS (SELECT {_K}, t, sum(d) AS d FROM pts GROUP BY {_K}, t),
+act AS (SELECT {_K}, t, sum(d) OVER (PARTITION BY {_K} ORDER BY t) AS a FROM net),
+top AS (SELECT *, max(a) OVER (PARTITION BY {_K}) AS m FROM act)
+SELECT {_K}, CAST(max(m) AS BIGINT) AS max_active, min(t) FILTER (WHERE a = m) AS first_time
+FROM top GROUP BY {_K}
+"""
+
+HOURLY_RATE_GRID_SQL = f"""
+WITH grid AS (SELECT stay_id, unnest(generate_series(date_trunc('hour', intime), outtime, INTERVAL 1 HOUR)) AS grid_time
+              FROM icustays WHERE outtime IS NOT NULL)
+SELECT g.stay_id, g.grid_time, coalesce(sum(r.total_rate), 0) AS total_rate
+FROM grid g LEFT JOIN ({_R}) r
+  ON r.stay_id = g.stay_id AND r.starttime <= g.grid_time AND (g.grid_time < r.endtime OR r.endtime IS NULL)
+GROUP BY g.stay_id, g.grid_time
+"""
+
+RATE_AT_OUTPUT_CHARTS_SQL = f"""
+SELECT o.subject_id, o.hadm_id, o.stay_id, o.charttime, o.itemid, o.value, coalesce(r.total_rate, 0) AS total_rate
+FROM outputevents o LEFT JOIN ({_R}) r
+  ON r.subject_id = o.subject_id AND r.hadm_id = o.hadm_id AND r.stay_id = o.stay_id
+ AND r.starttime <= o.charttime AND (o.charttime < r.endtime OR r.endtime IS NULL)
+"""
+
+APPROX_DISTINCT_STAYS_PER_ITEM_SQL = "SELECT itemid, count(DISTINCT stay_id) AS approx_stays FROM inputevents GROUP BY itemid"
+
+ORDER_CHAINS_SQL = """
+SELECT linkorderid, stay_id, itemid, count(*) AS n_rows, min(starttime) AS first_start, max(endtime) AS last_end,
+       sum(amount) FILTER (WHERE amountuom = 'ml') AS ml_amount
+FROM inputevents GROUP BY linkorderid, stay_id, itemid
+"""
+
+ITEM_USAGE_SQL = """
+SELECT d.itemid, d.label, count(e.itemid) AS n_rows, count(DISTINCT e.stay_id) AS n_stays,
+       sum(e.amount) FILTER (WHERE e.amountuom = 'ml') AS ml_amount
+FROM d_items d LEFT JOIN inputevents e ON e.itemid = d.itemid
+WHERE d.linksto = 'inputevents'
+GROUP BY d.itemid, d.label
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -28,11 +29,14 @@ def _canonical(df: pd.DataFrame, columns: list[str], digits: int) -> pd.DataFram
         s = df[c].reset_index(drop=True)
         if pd.api.types.is_float_dtype(s):
             out[c] = s.round(digits) + 0.0
+        elif len(s) and any(isinstance(v, dt.date) and not isinstance(v, dt.datetime) for v in s):
+            out[c] = pd.Series([pd.Timestamp(v) if v is not None else None for v in s], dtype=object)
         elif pd.api.types.is_datetime64_any_dtype(s):
             s = s.astype("datetime64[us]")
             out[c] = s.astype(object).where(s.notna(), None)
         else:
-            out[c] = s.astype(object).where(s.notna(), None)
+            values = [tuple(v) if isinstance(v, (list, tuple, np.ndarray)) else v for v in s.astype(object)]
+            out[c] = pd.Series(values, dtype=object).where(s.notna().to_numpy(), None)
     return out
 
 
