@@ -10,10 +10,6 @@ from stepflow.plans import rates as R
 from stepflow.sources.events import scan_input_events
 
 
-def _by_stay(rows):
-    return sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or 0, r[2] is not None, r[2] or 0))
-
-
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 @pytest.mark.parametrize("chunk_minutes", [1440, 30])
 def test_worked_examples(spark, zone, chunk_minutes):
