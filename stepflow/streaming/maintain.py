@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepflow.operators.prefix import SERIES, series_struct
@@ -60,6 +59,8 @@ def recompute_touched_series(
     ``keys``) independently, as the timeline jobs do; only the series present
     in a batch are rebuilt, and every other stored result row is kept.
     """
+    if not table_exists(spark, result_table):
+        replace_table(build(spark.createDataFrame([], schema)), result_table)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -70,12 +71,9 @@ def recompute_touched_series(
         stored_rows = spark.read.schema(schema).parquet(store_path)
         rows = stored_rows.withColumn(SERIES, series_struct(keys)).join(touched, SERIES, "left_semi").drop(SERIES)
         fresh = build(rows)
-        if table_exists(spark, result_table):
-            old = spark.table(result_table).withColumn(SERIES, series_struct(keys))
-            kept = old.join(touched, SERIES, "left_anti").drop(SERIES)
-            replace_table(kept.unionByName(fresh), result_table)
-        else:
-            replace_table(fresh, result_table)
+        old = spark.table(result_table).withColumn(SERIES, series_struct(keys))
+        kept = old.join(touched, SERIES, "left_anti").drop(SERIES)
+        replace_table(kept.unionByName(fresh), result_table)
         set_table_property(spark, result_table, LAST_BATCH, str(batch_id))
 
     writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -100,15 +98,3 @@ def maintain_aggregate(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def with_series(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    return df.withColumn(SERIES, series_struct(keys))
-
-
-def ensure_columns(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
