@@ -97,3 +97,46 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
         if row[0] == key:
             return row[1]
     return None
+
+
+def _partitions(spark: SparkSession, name: str, column: str) -> set[str]:
+    rows = spark.sql(f"SHOW PARTITIONS {quote(name)}").collect()
+    prefix = f"{column}="
+    return {r[0][len(prefix):] for r in rows if r[0].startswith(prefix)}
+
+
+def materialize_partitioned(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Store ``df`` as a new table partitioned by ``column``; fail if it exists."""
+    spark = df.sparkSession
+    if table_exists(spark, name):
+        raise TableExists(f"table {name} already exists")
+    path = attempt_path(spark, name)
+    df.write.mode("errorifexists").format("parquet").partitionBy(column).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def replace_partitions(df: DataFrame, name: str, column: str, values) -> None:
+    """Make partitions ``values`` of table ``name`` hold exactly the rows of ``df``.
+
+    ``df`` must only hold rows whose ``column`` is in ``values``. The rows are
+    written to a fresh directory first; each partition is then re-pointed (or
+    added, or dropped when it has no rows left) in its own catalog operation,
+    so a reader sees every partition either before or after the change. Other
+    partitions are not touched. ``df`` may read the table it updates.
+    """
+    spark = df.sparkSession
+    path = attempt_path(spark, name)
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
+    present = {str(r[0]) for r in written}
+    existing = _partitions(spark, name, column)
+    for value in sorted({str(v) for v in values}):
+        spec = f"{column}={value}"
+        location = f"{path}/{spec}"
+        if value in present and value in existing:
+            spark.sql(f"ALTER TABLE {quote(name)} PARTITION ({spec}) SET LOCATION '{location}'")
+        elif value in present:
+            spark.sql(f"ALTER TABLE {quote(name)} ADD PARTITION ({spec}) LOCATION '{location}'")
+        elif value in existing:
+            spark.sql(f"ALTER TABLE {quote(name)} DROP PARTITION ({spec})")
+    spark.catalog.refreshTable(name)

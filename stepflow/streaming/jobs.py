@@ -17,7 +17,13 @@ from stepflow.plans.balance import with_output_ml
 from stepflow.plans.rates import amounts_from_rates, fluid_rates
 from stepflow.plans.reports import stay_category_volumes
 from stepflow.sources.events import INPUT_EVENTS_SCHEMA, OUTPUT_EVENTS_SCHEMA, TIMELINE_INPUT_COLUMNS
-from stepflow.streaming.maintain import land_rows, maintain_aggregate, recompute_touched_series
+from stepflow.streaming.maintain import (
+    DEFAULT_BUCKETS,
+    land_rows,
+    maintain_aggregate,
+    read_result,
+    recompute_touched_series,
+)
 from stepflow.operators.timeline import SERIES_KEYS
 
 
@@ -28,9 +34,10 @@ def _arriving(spark: SparkSession, source_dir: str, schema, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _per_series_job(spark, source_dir, work_dir, table, build, files_per_batch) -> DataFrame:
+def _per_series_job(spark, source_dir, work_dir, table, build, files_per_batch, buckets) -> DataFrame:
     store = f"{work_dir}/received"
-    land_rows(_arriving(spark, source_dir, INPUT_EVENTS_SCHEMA, files_per_batch), store, f"{work_dir}/landing").awaitTermination()
+    arriving = _arriving(spark, source_dir, INPUT_EVENTS_SCHEMA, files_per_batch)
+    land_rows(arriving, store, f"{work_dir}/landing", buckets=buckets).awaitTermination()
     recompute_touched_series(
         spark,
         store,
@@ -38,19 +45,25 @@ def _per_series_job(spark, source_dir, work_dir, table, build, files_per_batch)
         table,
         build,
         f"{work_dir}/maintain-{table.rpartition('.')[2]}",
-        max_files_per_trigger=files_per_batch,
+        buckets=buckets,
+        # A landed batch writes up to one file per bucket.
+        max_files_per_trigger=files_per_batch * buckets if files_per_batch else None,
     ).awaitTermination()
-    return spark.table(table)
+    return read_result(spark, table)
 
 
-def stream_fluid_rates(spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_fluid_rates(
+    spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep ``table`` equal to the rates timeline of all rows received so far."""
     return _per_series_job(
-        spark, source_dir, work_dir, table, lambda rows: fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS)), files_per_batch
+        spark, source_dir, work_dir, table, lambda rows: fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS)), files_per_batch, buckets
     )
 
 
-def stream_fluid_amounts(spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_fluid_amounts(
+    spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep ``table`` equal to the amounts timeline of all rows received so far."""
     return _per_series_job(
         spark,
@@ -59,10 +72,13 @@ def stream_fluid_amounts(spark, source_dir: str, work_dir: str, table: str, file
         table,
         lambda rows: amounts_from_rates(fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS))),
         files_per_batch,
+        buckets,
     )
 
 
-def stream_stay_volumes(spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_stay_volumes(
+    spark, source_dir: str, work_dir: str, table: str, files_per_batch: int | None = 1, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep per-series, per-category volumes current."""
     return _per_series_job(
         spark,
@@ -71,6 +87,7 @@ def stream_stay_volumes(spark, source_dir: str, work_dir: str, table: str, files
         table,
         lambda rows: stay_category_volumes(amounts_from_rates(fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS)))),
         files_per_batch,
+        buckets,
     )
 
 

@@ -8,9 +8,10 @@ of its series that were computed long before. Two patterns cover all jobs:
   exactly-once: its metadata log records the files of each committed batch,
   so a restarted query neither loses nor duplicates rows. A second query
   reads that store as a stream; for every micro-batch it recomputes the
-  series touched by the batch from all stored rows and swaps the result
-  table atomically. Replaying a batch recomputes the same series from the
-  same rows, so the result is idempotent.
+  series touched by the batch from their stored rows and swaps the result
+  partitions (series-hash buckets) that hold them, each atomically.
+  Replaying a batch recomputes the same series from the same rows, so the
+  result is idempotent.
 * **Streaming aggregation** (totals and counts). Spark keeps the running
   aggregate in its checkpointed state store; each batch's complete result
   replaces the stored table atomically.
@@ -23,21 +24,50 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stepflow.operators.prefix import SERIES, series_struct
 from stepflow.operators.timeline import SERIES_KEYS
-from stepflow.sources.tables import replace_table, set_table_property, table_exists
+from stepflow.sources.tables import (
+    materialize_partitioned,
+    replace_partitions,
+    replace_table,
+    set_table_property,
+    table_exists,
+)
 
 LAST_BATCH = "stepflow.last_batch"
+BUCKET = "_bucket"
+
+# Series buckets of the landed rows and of maintained results. A batch reads
+# and rewrites only the buckets holding series it touches.
+DEFAULT_BUCKETS = 64
+
+
+def series_bucket(keys=SERIES_KEYS, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Hash bucket of a series: a small, stable number shared by all its rows."""
+    return F.pmod(F.xxhash64(series_struct(keys)), F.lit(buckets))
 
 
 def land_rows(
-    source: DataFrame, store_path: str, checkpoint: str, available_now: bool = True
+    source: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    keys=SERIES_KEYS,
+    buckets: int = DEFAULT_BUCKETS,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append a stream of rows to a Parquet store, exactly once."""
-    writer = source.writeStream.format("parquet").option("path", store_path).option("checkpointLocation", checkpoint)
+    """Append a stream of rows to a Parquet store, exactly once, bucketed by series."""
+    writer = (
+        source.withColumn(BUCKET, series_bucket(keys, buckets))
+        .writeStream.format("parquet")
+        .partitionBy(BUCKET)
+        .option("path", store_path)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -45,35 +75,46 @@ def land_rows(
 def recompute_touched_series(
     spark: SparkSession,
     store_path: str,
-    schema,
+    schema: T.StructType,
     result_table: str,
     build: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     keys=SERIES_KEYS,
+    buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``result_table`` equal to ``build(all stored rows)``, batch by batch.
 
     ``build`` maps rows to result rows and must treat every series (the
-    ``keys``) independently, as the timeline jobs do; only the series present
-    in a batch are rebuilt, and every other stored result row is kept.
+    ``keys``) independently, as the timeline jobs do. The store (written by
+    :func:`land_rows`) and the result are both partitioned by series bucket:
+    a batch reads only the stored rows of the buckets it touches, rebuilds
+    only the series it touches, and re-points only those buckets' partitions
+    of the result table. Other buckets are neither read nor rewritten.
     """
+    stored_schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
     if not table_exists(spark, result_table):
-        replace_table(build(spark.createDataFrame([], schema)), result_table)
-    reader = spark.readStream.schema(schema)
+        empty = build(spark.createDataFrame([], schema)).withColumn(BUCKET, F.lit(None).cast("int"))
+        materialize_partitioned(empty, result_table, BUCKET)
+    reader = spark.readStream.schema(stored_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arriving = reader.parquet(store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(series_struct(keys).alias(SERIES)).distinct()
-        stored_rows = spark.read.schema(schema).parquet(store_path)
-        rows = stored_rows.withColumn(SERIES, series_struct(keys)).join(touched, SERIES, "left_semi").drop(SERIES)
-        fresh = build(rows)
-        old = spark.table(result_table).withColumn(SERIES, series_struct(keys))
-        kept = old.join(touched, SERIES, "left_anti").drop(SERIES)
-        replace_table(kept.unionByName(fresh), result_table)
+        touched = batch.select(F.col(BUCKET), series_struct(keys).alias(SERIES)).distinct()
+        # At most ``buckets`` small integers reach the driver.
+        hit = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
+        if not hit:
+            return
+        in_hit = F.col(BUCKET).isin(hit)
+        stored_rows = spark.read.schema(stored_schema).parquet(store_path).filter(in_hit)
+        rows = stored_rows.withColumn(SERIES, series_struct(keys)).join(touched, [BUCKET, SERIES], "left_semi")
+        fresh = build(rows.drop(SERIES, BUCKET)).withColumn(BUCKET, series_bucket(keys, buckets).cast("int"))
+        old = spark.table(result_table).filter(in_hit).withColumn(SERIES, series_struct(keys))
+        kept = old.join(touched, [BUCKET, SERIES], "left_anti").drop(SERIES)
+        replace_partitions(kept.unionByName(fresh), result_table, BUCKET, hit)
         set_table_property(spark, result_table, LAST_BATCH, str(batch_id))
 
     writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -81,6 +122,11 @@ def recompute_touched_series(
     return writer.start()
 
 
+def read_result(spark: SparkSession, result_table: str) -> DataFrame:
+    """A maintained result table without its bucket column."""
+    return spark.table(result_table).drop(BUCKET)
+
+
 def maintain_aggregate(
     aggregated: DataFrame, result_table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
