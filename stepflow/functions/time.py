@@ -39,9 +39,9 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 def from_minute_index(minutes: Column) -> Column:
     """Inverse of :func:`minute_index`: the zone-less timestamp of a minute."""
-    return epoch_ntz() + F.make_dt_interval(
-        F.lit(0), F.lit(0), minutes.cast("int"), F.lit(0)
-    )
+    days = F.floor(minutes / F.lit(1440))
+    rest = minutes - days * F.lit(1440)
+    return epoch_ntz() + F.make_dt_interval(days.cast("int"), F.lit(0), rest.cast("int"), F.lit(0))
 
 
 def truncate_to_minute(ts: Column) -> Column:

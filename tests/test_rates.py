@@ -88,3 +88,22 @@ def test_plan_pushes_filters_and_stays_in_the_jvm(spark, data_dir):
     assert "EqualTo(amountuom,ml)" in plan
     assert "Not(EqualTo(ordercategoryname,16-Pre Admission/Non-ICU))" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_far_future_minutes_round_trip(spark):
+    from stepflow.functions import from_minute_index, minute_index
+
+    row = spark.sql("SELECT TIMESTAMP_NTZ'9999-12-31 23:59:00' AS t, TIMESTAMP_NTZ'1960-02-29 10:07:00' AS u").select(
+        from_minute_index(minute_index(F.col("t"))).alias("t"), from_minute_index(minute_index(F.col("u"))).alias("u")
+    ).first()
+    assert str(row.t) == "9999-12-31 23:59:00" and str(row.u) == "1960-02-29 10:07:00"
+
+
+def test_timeline_scans_its_input_once(spark, data_dir):
+    events = scan_input_events(spark, os.path.join(data_dir, "sf0.001", "inputevents.parquet"))
+    df = R.fluid_rates(events)
+    df.collect()
+    final = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    final = final.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
