@@ -266,6 +266,10 @@ def daily_net_balance(spark, folder):
     return BAL.daily_net_balance(fluid_rates(spark, folder), outputs(spark, folder))
 
 
+def net_balance_timeline(spark, folder):
+    return BAL.net_balance_timeline(fluid_amounts(spark, folder), outputs(spark, folder))
+
+
 def rate_at_output_charts(spark, folder):
     return REP.rate_at_output_charts(fluid_rates(spark, folder), outputs(spark, folder))
 

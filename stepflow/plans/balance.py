@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepflow.functions import output_volume_ml
-from stepflow.operators.prefix import SERIES, series_struct
+from stepflow.operators.prefix import CHUNK, SERIES, running_aggregate, series_struct, time_chunk
 from stepflow.operators.timeline import SERIES_KEYS
 from stepflow.plans.reports import daily_intake, series_intake
 
@@ -117,3 +117,66 @@ def _daily_net_sql() -> str:
 
 STAY_NET_BALANCE_SQL = _stay_net_sql()
 DAILY_NET_BALANCE_SQL = _daily_net_sql()
+
+
+def net_balance_timeline(amounts: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Running fluid balance per series at every instant where intake or output changes.
+
+    Intake counts when its segment ends (the segment's whole volume at its
+    ``endtime``); output counts at its ``charttime``. One row per series and
+    instant: cumulative intake, cumulative output and their difference, each
+    over everything at or before the instant. Built on the skew-safe prefix
+    scan, so the longest stay is spread over as many tasks as it has days.
+    """
+    intake = amounts.filter(F.col("endtime").isNotNull() & F.col("total_amount").isNotNull()).select(
+        series_struct(SERIES_KEYS).alias(SERIES),
+        F.col("endtime").alias("charttime"),
+        F.col("total_amount").alias("_in"),
+        F.lit(0.0).alias("_out"),
+    )
+    output = (
+        with_output_ml(outputs)
+        .filter(F.col("charttime").isNotNull() & F.col("_ml").isNotNull())
+        .select(series_struct(SERIES_KEYS).alias(SERIES), "charttime", F.lit(0.0).alias("_in"), F.col("_ml").alias("_out"))
+    )
+    points = (
+        intake.unionByName(output)
+        .withColumn(CHUNK, time_chunk(F.col("charttime")))
+        .groupBy(SERIES, CHUNK, "charttime")
+        .agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+    )
+    running = running_aggregate(
+        points,
+        order="charttime",
+        measures={"intake_volume": ("_in", "sum"), "output_volume": ("_out", "sum")},
+    )
+    return running.select(
+        *[F.col(f"{SERIES}.{k}").alias(k) for k in SERIES_KEYS],
+        "charttime",
+        "intake_volume",
+        "output_volume",
+        (F.col("intake_volume") - F.col("output_volume")).alias("net_balance"),
+    )
+
+
+def _net_balance_timeline_sql() -> str:
+    from stepflow.plans.rates import FLUID_AMOUNTS_SQL
+
+    return f"""
+WITH points AS (
+  SELECT {_K}, endtime AS charttime, total_amount AS v_in, 0.0 AS v_out
+  FROM ({FLUID_AMOUNTS_SQL}) a WHERE endtime IS NOT NULL AND total_amount IS NOT NULL
+  UNION ALL
+  SELECT {_K}, charttime, 0.0 AS v_in, {_ML} AS v_out
+  FROM outputevents WHERE charttime IS NOT NULL AND ({_ML}) IS NOT NULL
+),
+net AS (SELECT {_K}, charttime, sum(v_in) AS v_in, sum(v_out) AS v_out FROM points GROUP BY {_K}, charttime)
+SELECT {_K}, charttime, intake_volume, output_volume, intake_volume - output_volume AS net_balance
+FROM (SELECT {_K}, charttime,
+             sum(v_in) OVER (PARTITION BY {_K} ORDER BY charttime) AS intake_volume,
+             sum(v_out) OVER (PARTITION BY {_K} ORDER BY charttime) AS output_volume
+      FROM net) r
+"""
+
+
+NET_BALANCE_TIMELINE_SQL = _net_balance_timeline_sql()

@@ -58,6 +58,7 @@ CASES = {
     "output_totals": (jobs.output_totals, B.OUTPUT_TOTALS_SQL),
     "stay_net_balance": (jobs.stay_net_balance, B.STAY_NET_BALANCE_SQL),
     "daily_net_balance": (jobs.daily_net_balance, B.DAILY_NET_BALANCE_SQL),
+    "net_balance_timeline": (jobs.net_balance_timeline, B.NET_BALANCE_TIMELINE_SQL),
 }
 
 
