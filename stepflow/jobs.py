@@ -214,6 +214,10 @@ def bolus_summary(spark, folder):
     return Q.bolus_summary(timeline_events(spark, folder))
 
 
+def weight_based_rate_timeline(spark, folder):
+    return REP.weight_based_rates(fluid_rates(spark, folder), all_events(spark, folder))
+
+
 def intake_per_kg(spark, folder):
     return REP.intake_per_kg(fluid_amounts(spark, folder), all_events(spark, folder))
 

@@ -408,6 +408,36 @@ def rate_at_output_charts(rates: DataFrame, outputs: DataFrame) -> DataFrame:
     return looked.unionByName(rest)
 
 
+def weight_based_rates(rates: DataFrame, events: DataFrame) -> DataFrame:
+    """Rate timeline in mL/kg/hour, using the weight in force at each segment's start.
+
+    The weight in force at ``t`` is the positive ``patientweight`` of the
+    series' latest row starting at or before ``t`` (the smallest weight when
+    several rows start then); NULL before the first charted weight. Weights
+    and segments are merged into one stream and the latest weight is carried
+    forward with the skew-safe prefix scan: no join on the series key alone.
+    """
+    weights = events.filter((F.col("patientweight") > 0) & F.col("starttime").isNotNull()).select(
+        series_struct(SERIES_KEYS).alias(SERIES),
+        F.col("starttime").alias("_t"),
+        F.struct(F.col("starttime").alias("t"), (-F.col("patientweight")).alias("neg"), F.col("patientweight").alias("w")).alias("_w"),
+    )
+    rate_cols = [c for c in RATE_COLUMNS if c not in SERIES_KEYS]
+    segs = rates.filter(F.col("starttime").isNotNull()).select(
+        series_struct(SERIES_KEYS).alias(SERIES), F.col("starttime").alias("_t"), F.struct(*rate_cols).alias("_seg")
+    )
+    union = weights.withColumn("_seg", F.lit(None).cast(segs.schema["_seg"].dataType)).unionByName(
+        segs.withColumn("_w", F.lit(None).cast(weights.schema["_w"].dataType))
+    ).withColumn(CHUNK, time_chunk(F.col("_t")))
+    scanned = running_aggregate(union, order="_t", measures={"_cur": ("_w", "max")}).filter(F.col("_seg").isNotNull())
+    weight = F.col("_cur.w")
+    timed = scanned.select(*_unpack_series(), *[F.col(f"_seg.{c}").alias(c) for c in rate_cols], weight.alias("weight_kg"))
+    unweighed = rates.filter(F.col("starttime").isNull()).withColumn("weight_kg", F.lit(None).cast("double"))
+    both = timed.unionByName(unweighed.select(*timed.columns))
+    per_kg = [(F.col(c) / F.col("weight_kg")).alias(c) for c in [*CATEGORIES, "total_rate"]]
+    return both.select(*SERIES_KEYS, "starttime", "endtime", "weight_kg", *per_kg)
+
+
 # --- approximate summaries ---------------------------------------------------
 
 def approx_rate_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -654,3 +684,16 @@ FROM d_items d LEFT JOIN inputevents e ON e.itemid = d.itemid
 WHERE d.linksto = 'inputevents'
 GROUP BY d.itemid, d.label
 """
+
+_PER_KG = ", ".join(f"{c} / weight_kg AS {c}" for c in [*CATEGORIES, "total_rate"])
+WEIGHT_BASED_RATES_SQL = f"""
+SELECT {_K}, starttime, endtime, weight_kg, {_PER_KG}
+FROM (
+  SELECT r.*, (SELECT w.patientweight FROM inputevents w
+               WHERE w.subject_id IS NOT DISTINCT FROM r.subject_id AND w.hadm_id IS NOT DISTINCT FROM r.hadm_id
+                 AND w.stay_id IS NOT DISTINCT FROM r.stay_id AND w.patientweight > 0
+                 AND w.starttime IS NOT NULL AND w.starttime <= r.starttime
+               ORDER BY w.starttime DESC, w.patientweight ASC LIMIT 1) AS weight_kg
+  FROM ({_R}) r
+) k
+"""

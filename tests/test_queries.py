@@ -59,6 +59,7 @@ CASES = {
     "stay_net_balance": (jobs.stay_net_balance, B.STAY_NET_BALANCE_SQL),
     "daily_net_balance": (jobs.daily_net_balance, B.DAILY_NET_BALANCE_SQL),
     "net_balance_timeline": (jobs.net_balance_timeline, B.NET_BALANCE_TIMELINE_SQL),
+    "weight_based_rate_timeline": (jobs.weight_based_rate_timeline, P.WEIGHT_BASED_RATES_SQL),
 }
 
 
