@@ -9,7 +9,6 @@ of their own for the run, created under the session's checkpoint directory
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 

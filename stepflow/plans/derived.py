@@ -20,7 +20,6 @@ from stepflow.sources.tables import (
     create_namespace,
     materialize_table,
     namespace_exists,
-    quote,
     replace_table,
     set_table_property,
     table_exists,
@@ -155,10 +154,6 @@ def merge_late_rows(
     return spark.table(rates_name)
 
 
-def table_name(namespace: str, table: str) -> str:
-    return quote(f"{namespace}.{table}")
-
-
 # Reference SQL (DuckDB, over a view named inputevents) for the build summaries:
 # both stored tables hold exactly the rows of the rates timeline.
 def _build_sql(action: str | None) -> str:

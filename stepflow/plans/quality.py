@@ -19,7 +19,7 @@ from stepflow.functions import (
     day_of,
     hours_between,
 )
-from stepflow.operators.intake import contributing_intervals, is_bolus, spread_bolus
+from stepflow.operators.intake import contributing_intervals, is_bolus
 from stepflow.operators.timeline import SERIES_KEYS, intervals_to_deltas
 from stepflow.sources.events import INPUT_EVENTS_SCHEMA, TIMELINE_INPUT_COLUMNS
 
@@ -185,11 +185,6 @@ def bolus_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def spread_bolus_view(events: DataFrame) -> DataFrame:
-    """The bolus rewrite over the timeline columns, applied to every row."""
-    return spread_bolus(events.select(*TIMELINE_INPUT_COLUMNS))
-
-
 # Reference SQL (DuckDB, over views named like the tables) for the audits.
 _TWELVE = ", ".join(TIMELINE_INPUT_COLUMNS)
 _ALL = ", ".join(ALL_COLUMNS)

@@ -27,7 +27,7 @@ from stepflow.operators.timeline import SERIES_KEYS
 from stepflow.plans.rates import CONTRIBUTING_INTERVALS_SQL as _C
 from stepflow.plans.rates import FLUID_AMOUNTS_SQL as _A
 from stepflow.plans.rates import FLUID_RATES_SQL as _R
-from stepflow.plans.rates import RATE_COLUMNS, amounts_from_rates
+from stepflow.plans.rates import RATE_COLUMNS
 
 EPS = 1e-9
 

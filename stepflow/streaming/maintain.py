@@ -104,7 +104,7 @@ def recompute_touched_series(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(F.col(BUCKET), series_struct(keys).alias(SERIES)).distinct()
-        # At most ``buckets`` small integers reach the driver.
+        # At most ``buckets`` small integers reach the Spark driver.
         hit = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
         if not hit:
             return
