@@ -9,13 +9,15 @@ aggregate here is a two-level prefix scan instead:
    one calendar day of the order column). The window runs per
    ``(series, chunk)``, so a long series is spread over as many tasks as it
    has chunks.
-2. One summary row per chunk (a map-side-combined ``groupBy``) is scanned per
-   series to give each chunk the aggregate of all earlier chunks. The summary
-   has one row per chunk, not per event, so even the longest series has only
-   a few thousand.
-3. The offsets are joined back on ``(series, chunk)``. The big side is already
-   hash-partitioned on exactly those keys by the window, so only the small
-   summary moves (adaptive execution broadcasts it when it is small).
+2. One summary row per chunk is scanned per series to give each chunk the
+   aggregate of all earlier chunks. The summary has one row per chunk, not
+   per event, so even the longest series has only a few thousand.
+3. The offsets are joined back on ``(series, chunk)``.
+
+The rows are hash-partitioned once on ``(series, chunk)``; the local window,
+the chunk summary and the join back all reuse that one exchange, so only the
+small summary moves again (adaptive execution broadcasts it when its measured
+size is under the threshold).
 
 The result equals a single running window with a ``RANGE UNBOUNDED PRECEDING``
 frame: rows with equal order values see each other, and an aggregate is NULL
@@ -92,6 +94,9 @@ def running_aggregate(
     of the next row of the series (the next larger value, or the same value
     for all but one of a group of tied rows), NULL for the last row.
     """
+    # One exchange on (series, chunk) serves the local window, the chunk
+    # summary and the join back, so the rows are shuffled once here.
+    df = df.repartition(series, chunk)
     w_local = Window.partitionBy(series, chunk).orderBy(F.col(order).asc_nulls_first())
     frame = w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
