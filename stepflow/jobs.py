@@ -273,6 +273,10 @@ def net_balance_timeline(spark, folder):
     return BAL.net_balance_timeline(fluid_amounts(spark, folder), outputs(spark, folder))
 
 
+def output_rate_timeline(spark, folder):
+    return BAL.output_rate_timeline(outputs(spark, folder))
+
+
 def rate_at_output_charts(spark, folder):
     return REP.rate_at_output_charts(fluid_rates(spark, folder), outputs(spark, folder))
 

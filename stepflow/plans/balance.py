@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepflow.functions import output_volume_ml
+from stepflow.functions import hours_between, output_volume_ml
 from stepflow.operators.prefix import CHUNK, SERIES, running_aggregate, series_struct, time_chunk
-from stepflow.operators.timeline import SERIES_KEYS
+from stepflow.operators.timeline import SERIES_KEYS, step_function, zero_fill
 from stepflow.plans.reports import daily_intake, series_intake
 
 
@@ -180,3 +180,81 @@ FROM (SELECT {_K}, charttime,
 
 
 NET_BALANCE_TIMELINE_SQL = _net_balance_timeline_sql()
+
+
+OUTPUT_RATE = "output_rate"
+
+
+def output_rate_timeline(outputs: DataFrame) -> DataFrame:
+    """Gap-free timeline of the charted output rate (mL/hour) per series.
+
+    A chart of an output item reports the volume collected since the previous
+    chart of the same item in the same series, so that volume is spread evenly
+    over the interval between the two charting instants. The first chart of an
+    item only opens its first interval, because when its collection started is
+    unknown. Rows at the same instant and item are summed, as are the rates of
+    different items. Rows without a time or a volume in a known unit are left
+    out.
+
+    The previous chart comes from the skew-safe prefix scan (keyed by series
+    and item, chunked by day), and each interval finds the volume of the chart
+    that closes it with an equi-join on (series, item, instant). The intervals
+    then go through the same change-point step function as the intake
+    timeline: one row per instant where the rate can change, the last one open
+    ended with its rate back at (about) zero.
+    """
+    item_series = F.struct(*[F.col(k) for k in SERIES_KEYS], F.col("itemid"))
+    charts = (
+        with_output_ml(outputs)
+        .filter(F.col("charttime").isNotNull() & F.col("_ml").isNotNull())
+        .select(item_series.alias(SERIES), "charttime", "_ml")
+        .withColumn(CHUNK, time_chunk(F.col("charttime")))
+        .groupBy(SERIES, CHUNK, "charttime")
+        .agg(F.sum("_ml").alias("_ml"))
+    )
+    opened = running_aggregate(charts, order="charttime", measures={}, next_order="_next").filter(
+        F.col("_next").isNotNull()
+    )
+    closing = charts.select(F.col(SERIES).alias("_closing_series"), F.col("charttime").alias("_closed_at"), "_ml")
+    intervals = opened.select(SERIES, F.col("charttime").alias("starttime"), F.col("_next").alias("endtime")).join(
+        closing,
+        (F.col(SERIES) == F.col("_closing_series")) & (F.col("endtime") == F.col("_closed_at")),
+        "inner",
+    )
+    rated = intervals.select(
+        *[F.col(f"{SERIES}.{k}").alias(k) for k in SERIES_KEYS],
+        "starttime",
+        "endtime",
+        (F.col("_ml") / hours_between(F.col("starttime"), F.col("endtime"))).alias("rate"),
+        F.lit(OUTPUT_RATE).alias("category"),
+        F.lit("mL/hour").alias("rateuom"),
+    )
+    timeline = zero_fill(step_function(rated, categories=(OUTPUT_RATE,)), categories=(OUTPUT_RATE,))
+    return timeline.select(*SERIES_KEYS, "starttime", "endtime", OUTPUT_RATE)
+
+
+OUTPUT_RATE_TIMELINE_SQL = f"""
+WITH charts AS (
+  SELECT {_K}, itemid, charttime, sum({_ML}) AS ml
+  FROM outputevents WHERE charttime IS NOT NULL AND ({_ML}) IS NOT NULL
+  GROUP BY {_K}, itemid, charttime
+),
+intervals AS (
+  SELECT {_K}, lag(charttime) OVER (PARTITION BY {_K}, itemid ORDER BY charttime) AS s, charttime AS e, ml
+  FROM charts
+),
+rated AS (
+  SELECT {_K}, s, e, ml / ((epoch_us(e) - epoch_us(s)) / 3600000000.0) AS rate
+  FROM intervals WHERE s IS NOT NULL
+),
+changes AS (
+  SELECT {_K}, s AS t, rate AS d FROM rated
+  UNION ALL
+  SELECT {_K}, e AS t, -rate AS d FROM rated
+),
+net AS (SELECT {_K}, t, sum(d) AS d FROM changes GROUP BY {_K}, t)
+SELECT {_K}, t AS starttime,
+       lead(t) OVER (PARTITION BY {_K} ORDER BY t) AS endtime,
+       coalesce(sum(d) OVER (PARTITION BY {_K} ORDER BY t), 0.0) AS output_rate
+FROM net
+"""

@@ -59,6 +59,7 @@ CASES = {
     "stay_net_balance": (jobs.stay_net_balance, B.STAY_NET_BALANCE_SQL),
     "daily_net_balance": (jobs.daily_net_balance, B.DAILY_NET_BALANCE_SQL),
     "net_balance_timeline": (jobs.net_balance_timeline, B.NET_BALANCE_TIMELINE_SQL),
+    "output_rate_timeline": (jobs.output_rate_timeline, B.OUTPUT_RATE_TIMELINE_SQL),
     "weight_based_rate_timeline": (jobs.weight_based_rate_timeline, P.WEIGHT_BASED_RATES_SQL),
 }
 
@@ -122,3 +123,43 @@ def test_sampled_timelines_keep_whole_series(spark, data_dir):
     per_series_full = full.groupBy(*keys).count().withColumnRenamed("count", "n_full")
     per_series = sample.groupBy(*keys).count().join(per_series_full, keys, "left")
     assert per_series.filter("count != n_full").count() == 0
+
+
+def test_output_rate_timeline_worked_example(spark):
+    import datetime as dt
+
+    from stepflow.sources.events import OUTPUT_EVENTS_SCHEMA
+
+    def at(h, m=0):
+        return dt.datetime(2150, 1, 1, h, m)
+
+    def chart(keys, item, t, value, unit="mL"):
+        return (*keys, 7, t, t, item, value, unit)
+
+    stay, nameless = (1, 10, 100), (2, 20, None)
+    rows = [
+        chart(stay, 1, at(8), 100.0, "ml"),  # first chart of item 1: opens its first interval only
+        chart(stay, 1, at(10), 200.0),  # 200 mL over 08:00-10:00
+        chart(stay, 1, at(11), 0.5, "L"),  # 500 mL over 10:00-11:00
+        chart(stay, 2, at(9), 50.0),
+        chart(stay, 2, at(9), 50.0),  # repeated row at the same instant
+        chart(stay, 2, at(11), 60.0),  # 60 mL over 09:00-11:00
+        chart(stay, 2, None, 80.0),  # no time
+        chart(stay, 2, at(12), 80.0, "oz"),  # unknown unit
+        chart(stay, 2, at(12), None),  # no value
+        chart(nameless, 1, at(0), 30.0),
+        chart(nameless, 1, at(0, 30), 30.0),  # 30 mL over half an hour
+    ]
+    got = B.output_rate_timeline(spark.createDataFrame(rows, OUTPUT_EVENTS_SCHEMA))
+    want = [
+        (1, 10, 100, at(8), at(9), 100.0),
+        (1, 10, 100, at(9), at(10), 130.0),
+        (1, 10, 100, at(10), at(11), 530.0),
+        (1, 10, 100, at(11), None, 0.0),
+        (2, 20, None, at(0), at(0, 30), 60.0),
+        (2, 20, None, at(0, 30), None, 0.0),
+    ]
+    rows_got = sorted((tuple(r) for r in got.collect()), key=lambda r: (r[0], r[3]))
+    assert [r[:5] for r in rows_got] == [r[:5] for r in want]
+    for g, w in zip(rows_got, want):
+        assert math.isclose(g[5], w[5], abs_tol=1e-9)
