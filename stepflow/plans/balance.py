@@ -197,11 +197,11 @@ def output_rate_timeline(outputs: DataFrame) -> DataFrame:
     out.
 
     The previous chart comes from the skew-safe prefix scan (keyed by series
-    and item, chunked by day), and each interval finds the volume of the chart
-    that closes it with an equi-join on (series, item, instant). The intervals
-    then go through the same change-point step function as the intake
-    timeline: one row per instant where the rate can change, the last one open
-    ended with its rate back at (about) zero.
+    and item, chunked by day), so each chart row carries both ends of the
+    interval it closes and no join is needed. The intervals then go through
+    the same change-point step function as the intake timeline: one row per
+    instant where the rate can change, the last one open ended with its rate
+    back at (about) zero.
     """
     item_series = F.struct(*[F.col(k) for k in SERIES_KEYS], F.col("itemid"))
     charts = (
@@ -212,20 +212,14 @@ def output_rate_timeline(outputs: DataFrame) -> DataFrame:
         .groupBy(SERIES, CHUNK, "charttime")
         .agg(F.sum("_ml").alias("_ml"))
     )
-    opened = running_aggregate(charts, order="charttime", measures={}, next_order="_next").filter(
-        F.col("_next").isNotNull()
-    )
-    closing = charts.select(F.col(SERIES).alias("_closing_series"), F.col("charttime").alias("_closed_at"), "_ml")
-    intervals = opened.select(SERIES, F.col("charttime").alias("starttime"), F.col("_next").alias("endtime")).join(
-        closing,
-        (F.col(SERIES) == F.col("_closing_series")) & (F.col("endtime") == F.col("_closed_at")),
-        "inner",
+    intervals = running_aggregate(charts, order="charttime", measures={}, prev_order="_prev").filter(
+        F.col("_prev").isNotNull()
     )
     rated = intervals.select(
         *[F.col(f"{SERIES}.{k}").alias(k) for k in SERIES_KEYS],
-        "starttime",
-        "endtime",
-        (F.col("_ml") / hours_between(F.col("starttime"), F.col("endtime"))).alias("rate"),
+        F.col("_prev").alias("starttime"),
+        F.col("charttime").alias("endtime"),
+        (F.col("_ml") / hours_between(F.col("_prev"), F.col("charttime"))).alias("rate"),
         F.lit(OUTPUT_RATE).alias("category"),
         F.lit("mL/hour").alias("rateuom"),
     )
