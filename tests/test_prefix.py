@@ -98,7 +98,5 @@ def test_running_aggregate_matches_brute_force(spark, seed, chunk_minutes):
             assert nexts.count(t) == len(tied) - 1
             assert [n for n in nexts if n != t] == [later[0] if later else None]
             assert prevs.count(t) == len(tied) - 1
-            has_null = any(u is None for u, _, _ in mine)
-            first_prev = earlier[-1] if earlier else None
-            # Before the first time of a series come its NULL-time rows, whose time is NULL.
-            assert [p for p in prevs if p != t] == [first_prev if (earlier or not has_null) else None]
+            # The first time of a series follows only NULL-time rows, if any, so it sees NULL.
+            assert [p for p in prevs if p != t] == [earlier[-1] if earlier else None]
