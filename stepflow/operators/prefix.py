@@ -82,6 +82,7 @@ def running_aggregate(
     chunk: str = CHUNK,
     next_order: str | None = None,
     prev_order: str | None = None,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running aggregates per series, ordered by ``order`` (NULLs first).
 
@@ -96,7 +97,13 @@ def running_aggregate(
     for all but one of a group of tied rows), NULL for the last row.
     ``prev_order`` likewise names a column for the ``order`` value of the
     previous row: the next smaller value (or a tied one), NULL for the first.
+    ``previous`` maps output columns to input columns whose values are taken
+    from that same previous row (the last one of the previous non-empty chunk
+    for the first row of a chunk); among tied rows the order is arbitrary.
     """
+    previous = dict(previous or {})
+    if prev_order is not None:
+        previous[prev_order] = order
     # One exchange on (series, chunk) serves the local window, the chunk
     # summary and the join back, so the rows are shuffled once here.
     df = df.repartition(series, chunk)
@@ -109,18 +116,17 @@ def running_aggregate(
             F.lead(F.col(order)).over(w_local).alias("__lead"),
             F.lead(F.lit(True), 1, False).over(w_local).alias("__has_next"),
         ]
-    if prev_order is not None:
-        local_cols += [
-            F.lag(F.col(order)).over(w_local).alias("__lag"),
-            F.lag(F.lit(True), 1, False).over(w_local).alias("__has_prev"),
-        ]
+    if previous:
+        local_cols += [F.lag(F.col(src)).over(w_local).alias(f"__lag_{out}") for out, src in previous.items()]
+        local_cols.append(F.lag(F.lit(True), 1, False).over(w_local).alias("__has_prev"))
     local = df.select("*", *local_cols)
 
     chunk_cols = [_AGG[how](F.col(src)).alias(f"__tot_{out}") for out, (src, how) in measures.items()]
     if next_order is not None:
         chunk_cols.append(F.min(F.col(order)).alias("__first"))
-    if prev_order is not None:
-        chunk_cols.append(F.max(F.col(order)).alias("__last"))
+    if previous:
+        last_row = F.struct(*[F.col(src).alias(out) for out, src in previous.items()])
+        chunk_cols.append(F.max_by(last_row, F.struct(F.col(order))).alias("__last"))
     chunks = df.groupBy(series, chunk).agg(*chunk_cols)
 
     w_chunks = Window.partitionBy(series).orderBy(F.col(chunk))
@@ -131,7 +137,7 @@ def running_aggregate(
     ]
     if next_order is not None:
         offset_cols.append(F.lead(F.col("__first")).over(w_chunks).alias("__next_first"))
-    if prev_order is not None:
+    if previous:
         offset_cols.append(F.lag(F.col("__last")).over(w_chunks).alias("__prev_last"))
     offsets = chunks.select(series, chunk, *offset_cols)
 
@@ -141,7 +147,7 @@ def running_aggregate(
     }
     if next_order is not None:
         out_cols[next_order] = F.when(F.col("__has_next"), F.col("__lead")).otherwise(F.col("__next_first"))
-    if prev_order is not None:
-        out_cols[prev_order] = F.when(F.col("__has_prev"), F.col("__lag")).otherwise(F.col("__prev_last"))
+    for out in previous:
+        out_cols[out] = F.when(F.col("__has_prev"), F.col(f"__lag_{out}")).otherwise(F.col(f"__prev_last.{out}"))
     helper = [c for c in joined.columns if c.startswith("__")]
     return joined.withColumns(out_cols).drop(*helper)

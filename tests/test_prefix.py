@@ -68,6 +68,7 @@ def test_running_aggregate_matches_brute_force(spark, seed, chunk_minutes):
         measures={"s": ("x", "sum"), "m": ("x", "max"), "n": ("x", "count")},
         next_order="nxt",
         prev_order="prv",
+        previous={"px": "x"},
     ).collect()
     assert len(got) == len(rows)
     want = _brute(rows)
@@ -87,6 +88,11 @@ def test_running_aggregate_matches_brute_force(spark, seed, chunk_minutes):
     # Neighbour times: each distinct time of a series points to the next and previous
     # distinct times; among tied rows, all but one see the tied time instead.
     for k in (1, 2, None):
+        # The carried value comes from the same row as the previous time.
+        pairs = {(r["t"], r["x"]) for r in got_rows if r["k"] == k}
+        for r in got_rows:
+            if r["k"] == k and r["prv"] is not None:
+                assert (r["prv"], r["px"]) in pairs
         mine = [(r["t"], r["nxt"], r["prv"]) for r in got_rows if r["k"] == k]
         times = sorted({t for t, _, _ in mine if t is not None})
         for t in times:
