@@ -106,3 +106,29 @@ def test_running_aggregate_matches_brute_force(spark, seed, chunk_minutes):
             assert prevs.count(t) == len(tied) - 1
             # The first time of a series follows only NULL-time rows, if any, so it sees NULL.
             assert [p for p in prevs if p != t] == [earlier[-1] if earlier else None]
+
+
+def test_one_long_series_is_spread_over_tasks(spark):
+    # One series holds almost every row, over 40 days; a second one is tiny.
+    base = dt.datetime(2150, 3, 1)
+    rows = [(1, base + dt.timedelta(minutes=37 * i), 1.0) for i in range(1600)] + [(2, base, 1.0)]
+    df = spark.createDataFrame(rows, SCHEMA).select(
+        "*", series_struct(["k"]).alias(SERIES), time_chunk(F.col("t")).alias(CHUNK)
+    )
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = running_aggregate(df, order="t", measures={"n": ("x", "count")}).select(
+            "k", "t", "n", F.spark_partition_id().alias("task")
+        )
+        got = out.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    hot = [r for r in got if r.k == 1]
+    assert sorted(r.n for r in hot) == list(range(1, 1601))
+    per_task = {}
+    for r in hot:
+        per_task[r.task] = per_task.get(r.task, 0) + 1
+    # With 8 shuffle partitions the 40 day-chunks land in several tasks; no task gets them all.
+    assert len(per_task) > 1
+    assert max(per_task.values()) < len(hot)
