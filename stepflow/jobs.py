@@ -278,7 +278,7 @@ def output_rate_timeline(spark, folder):
 
 
 def rate_at_output_charts(spark, folder):
-    return REP.rate_at_output_charts(fluid_rates(spark, folder), outputs(spark, folder))
+    return REP.rate_at_output_charts(timeline_events(spark, folder), outputs(spark, folder))
 
 
 # --- audits ------------------------------------------------------------------

@@ -91,7 +91,7 @@ def pivot_categories(
     return deltas.groupBy(*keys, time_col, unit).agg(*_pivot_sums(category, measure, categories))
 
 
-def step_function(
+def change_points(
     intervals: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     start: str = "starttime",
@@ -102,12 +102,10 @@ def step_function(
     categories: Sequence[str] = CATEGORIES,
     chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
 ) -> DataFrame:
-    """Segments with each category's running rate, NULL until it first appears.
+    """Netted, pivoted change points: one row per (series, instant, unit).
 
-    One row per distinct (series, instant, unit): ``starttime`` is the
-    instant, ``endtime`` the next larger instant of the series (tied rows of
-    other units end where they start; the last row ends at NULL), and each
-    category column is the sum of its changes at instants up to ``starttime``.
+    Columns: ``_series``, ``_chunk``, the instant ``_t``, ``unit`` and one
+    net-change column per category (NULL where the category has no change).
     """
     points = intervals.select(
         series_struct(keys).alias(SERIES),
@@ -120,9 +118,28 @@ def step_function(
             )
         ),
     ).withColumn(CHUNK, time_chunk(F.col("_t"), chunk_minutes))
+    return points.groupBy(SERIES, CHUNK, "_t", unit).agg(*_pivot_sums(category, "_v", categories))
 
-    wide = points.groupBy(SERIES, CHUNK, "_t", unit).agg(*_pivot_sums(category, "_v", categories))
 
+def step_function(
+    intervals: DataFrame,
+    keys: Sequence[str] = SERIES_KEYS,
+    start: str = "starttime",
+    end: str = "endtime",
+    measure: str = "rate",
+    category: str = "category",
+    unit: str = "rateuom",
+    categories: Sequence[str] = CATEGORIES,
+    chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+) -> DataFrame:
+    """Segments with each category's running rate, NULL until it first appears.
+
+    One row per distinct (series, instant, unit): ``starttime`` is the
+    instant, ``endtime`` the next larger instant of the series (tied rows of
+    other units end where they start; the last row ends at NULL), and each
+    category column is the sum of its changes at instants up to ``starttime``.
+    """
+    wide = change_points(intervals, keys, start, end, measure, category, unit, categories, chunk_minutes)
     levels = running_aggregate(
         wide,
         order="_t",

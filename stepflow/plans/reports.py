@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stepflow.functions import (
     CATEGORIES,
@@ -20,10 +21,10 @@ from stepflow.functions import (
     minute_index,
     ntz_literal,
 )
-from stepflow.operators.intake import contributing_intervals
+from stepflow.operators.intake import contributing_intervals, map_categories
 from stepflow.operators.lookup import covering_value
-from stepflow.operators.prefix import CHUNK, SERIES, running_aggregate, series_struct, time_chunk
-from stepflow.operators.timeline import SERIES_KEYS
+from stepflow.operators.prefix import CHUNK, DEFAULT_CHUNK_MINUTES, SERIES, running_aggregate, series_struct, time_chunk
+from stepflow.operators.timeline import SERIES_KEYS, change_points
 from stepflow.plans.rates import CONTRIBUTING_INTERVALS_SQL as _C
 from stepflow.plans.rates import FLUID_AMOUNTS_SQL as _A
 from stepflow.plans.rates import FLUID_RATES_SQL as _R
@@ -391,18 +392,45 @@ def hourly_rate_grid(rates: DataFrame, stays: DataFrame) -> DataFrame:
     return out.select("stay_id", "grid_time", F.coalesce(F.col("_r"), F.lit(0.0)).alias("total_rate"))
 
 
-def rate_at_output_charts(rates: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Each charted output with the total intake rate running at that moment."""
+def rate_at_output_charts(
+    events: DataFrame, outputs: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES
+) -> DataFrame:
+    """Each charted output with the total intake rate running at that moment.
+
+    The rate running at ``t`` is the running sum of the rate changes at
+    instants up to ``t``, which is exactly what the timeline's prefix scan
+    computes for its change points. So the chart instants join the change
+    points as rows without changes, and one scan yields the rates for both;
+    no second pass over the finished timeline is needed. A chart before the
+    first timed change point of its stay reads 0 (changes at unknown instants
+    count only from then on, as in the timeline), and so does a chart without
+    a full stay key or time.
+    """
     cols = [*SERIES_KEYS, "charttime", "itemid", "value"]
     probe_ok = F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull() & F.col("stay_id").isNotNull() & F.col(
         "charttime"
     ).isNotNull()
-    probes = outputs.filter(probe_ok).select(series_struct(SERIES_KEYS).alias(SERIES), *cols, F.col("charttime").alias("_at"))
-    segs = rates.filter(F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull() & F.col("stay_id").isNotNull()).select(
-        series_struct(SERIES_KEYS).alias(SERIES), "starttime", "endtime", "total_rate"
-    )
-    looked = covering_value(segs, probes, "total_rate", out="_rate").select(
-        *cols, F.coalesce(F.col("_rate"), F.lit(0.0)).alias("total_rate")
+    changes = change_points(map_categories(contributing_intervals(events)), chunk_minutes=chunk_minutes)
+    probe_type = T.StructType([outputs.schema[c] for c in cols])
+    probes = outputs.filter(probe_ok).select(
+        series_struct(SERIES_KEYS).alias(SERIES),
+        time_chunk(F.col("charttime"), chunk_minutes).alias(CHUNK),
+        F.col("charttime").alias("_t"),
+        F.lit(None).cast("string").alias("rateuom"),
+        *[F.lit(None).cast("double").alias(c) for c in CATEGORIES],
+        F.lit(None).cast("timestamp_ntz").alias("_timed"),
+        F.struct(*cols).alias("_probe"),
+    )
+    stream = changes.select(
+        "*", F.col("_t").alias("_timed"), F.lit(None).cast(probe_type).alias("_probe")
+    ).unionByName(probes)
+    measures = {c: (c, "sum") for c in CATEGORIES}
+    measures["_timed"] = ("_timed", "max")
+    levels = running_aggregate(stream, order="_t", measures=measures).filter(F.col("_probe").isNotNull())
+    total = left_fold_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in CATEGORIES])
+    looked = levels.select(
+        *[F.col(f"_probe.{c}").alias(c) for c in cols],
+        F.when(F.col("_timed").isNotNull(), total).otherwise(F.lit(0.0)).alias("total_rate"),
     )
     rest = outputs.filter(~probe_ok).select(*cols, F.lit(0.0).alias("total_rate"))
     return looked.unionByName(rest)
