@@ -224,7 +224,7 @@ def intake_per_kg(spark, folder):
 # --- stays, items, orders ----------------------------------------------------
 
 def hourly_rate_grid(spark, folder):
-    return REP.hourly_rate_grid(fluid_rates(spark, folder), stays(spark, folder))
+    return REP.hourly_rate_grid(timeline_events(spark, folder), stays(spark, folder))
 
 
 def first_day_intake(spark, folder):

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stepflow.functions import (
     CATEGORIES,
@@ -22,7 +21,6 @@ from stepflow.functions import (
     ntz_literal,
 )
 from stepflow.operators.intake import contributing_intervals, map_categories
-from stepflow.operators.lookup import covering_value
 from stepflow.operators.prefix import CHUNK, DEFAULT_CHUNK_MINUTES, SERIES, running_aggregate, series_struct, time_chunk
 from stepflow.operators.timeline import SERIES_KEYS, change_points
 from stepflow.plans.rates import CONTRIBUTING_INTERVALS_SQL as _C
@@ -366,8 +364,47 @@ def stays_without_intake(rates: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def hourly_rate_grid(rates: DataFrame, stays: DataFrame) -> DataFrame:
-    """Total rate on every hour of each closed stay, summed over its series."""
+def _rates_at(changes: DataFrame, probes: DataFrame, chunk_minutes: int) -> DataFrame:
+    """Total intake rate running at each probe, read from the timeline's own prefix scan.
+
+    ``changes`` are the netted change points of :func:`change_points`;
+    ``probes`` has ``_series``, a non-NULL instant ``_t`` and a struct
+    ``_probe``. The rate running at ``t`` is the running sum of the changes at
+    instants up to ``t``, which is what the prefix scan computes for the
+    change points, so the probes join them as rows without changes and one
+    scan serves both. A probe before the first timed change point of its
+    series reads 0: changes at unknown instants count only from then on, as
+    in the timeline. Returns ``_probe`` and ``total_rate``.
+    """
+    probe_rows = probes.select(
+        SERIES,
+        time_chunk(F.col("_t"), chunk_minutes).alias(CHUNK),
+        "_t",
+        F.lit(None).cast("string").alias("rateuom"),
+        *[F.lit(None).cast("double").alias(c) for c in CATEGORIES],
+        F.lit(None).cast("timestamp_ntz").alias("_timed"),
+        "_probe",
+    )
+    stream = changes.select(
+        "*", F.col("_t").alias("_timed"), F.lit(None).cast(probes.schema["_probe"].dataType).alias("_probe")
+    ).unionByName(probe_rows)
+    measures = {c: (c, "sum") for c in CATEGORIES}
+    measures["_timed"] = ("_timed", "max")
+    levels = running_aggregate(stream, order="_t", measures=measures).filter(F.col("_probe").isNotNull())
+    total = left_fold_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in CATEGORIES])
+    return levels.select("_probe", F.when(F.col("_timed").isNotNull(), total).otherwise(F.lit(0.0)).alias("total_rate"))
+
+
+def _change_points_of(events: DataFrame, chunk_minutes: int) -> DataFrame:
+    return change_points(map_categories(contributing_intervals(events)), chunk_minutes=chunk_minutes)
+
+
+def hourly_rate_grid(events: DataFrame, stays: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
+    """Total rate on every hour of each closed stay, summed over its series.
+
+    The grid instants of a stay are sent to every series with that stay id and
+    read from the timeline's own prefix scan (see :func:`_rates_at`).
+    """
     start_hour = F.floor(minute_index(F.col("intime")) / 60) * 60
     end_hour = F.floor(minute_index(F.col("outtime")) / 60) * 60
     grid = stays.filter(F.col("outtime").isNotNull() & (end_hour >= start_hour)).select(
@@ -381,13 +418,19 @@ def hourly_rate_grid(rates: DataFrame, stays: DataFrame) -> DataFrame:
         F.col("grid_time") <= F.col("outtime")
     ).drop("outtime")
 
-    segs = rates.filter(F.col("stay_id").isNotNull()).select(
-        series_struct(SERIES_KEYS).alias(SERIES), "stay_id", "starttime", "endtime", "total_rate"
+    changes = _change_points_of(events, chunk_minutes)
+    series_of_stay = (
+        changes.select(SERIES, F.col(f"{SERIES}.stay_id").alias("stay_id"))
+        .filter(F.col("stay_id").isNotNull())
+        .distinct()
+    )
+    probes = grid.join(series_of_stay, "stay_id", "inner").select(
+        SERIES, F.col("grid_time").alias("_t"), F.struct("stay_id", "grid_time").alias("_probe")
+    )
+    looked = _rates_at(changes, probes, chunk_minutes)
+    summed = looked.groupBy(F.col("_probe.stay_id").alias("stay_id"), F.col("_probe.grid_time").alias("grid_time")).agg(
+        F.sum("total_rate").alias("_r")
     )
-    series_of_stay = segs.select(SERIES, "stay_id").distinct()
-    probes = grid.join(series_of_stay, "stay_id", "inner").select(SERIES, "stay_id", "grid_time", F.col("grid_time").alias("_at"))
-    looked = covering_value(segs.drop("stay_id"), probes, "total_rate", out="_rate")
-    summed = looked.groupBy("stay_id", "grid_time").agg(F.sum(F.coalesce(F.col("_rate"), F.lit(0.0))).alias("_r"))
     out = grid.join(summed, ["stay_id", "grid_time"], "left")
     return out.select("stay_id", "grid_time", F.coalesce(F.col("_r"), F.lit(0.0)).alias("total_rate"))
 
@@ -397,40 +440,19 @@ def rate_at_output_charts(
 ) -> DataFrame:
     """Each charted output with the total intake rate running at that moment.
 
-    The rate running at ``t`` is the running sum of the rate changes at
-    instants up to ``t``, which is exactly what the timeline's prefix scan
-    computes for its change points. So the chart instants join the change
-    points as rows without changes, and one scan yields the rates for both;
-    no second pass over the finished timeline is needed. A chart before the
-    first timed change point of its stay reads 0 (changes at unknown instants
-    count only from then on, as in the timeline), and so does a chart without
-    a full stay key or time.
+    The chart instants are read from the timeline's own prefix scan (see
+    :func:`_rates_at`), so no second pass over the finished timeline is
+    needed. A chart without a full stay key or time reads 0.
     """
     cols = [*SERIES_KEYS, "charttime", "itemid", "value"]
     probe_ok = F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull() & F.col("stay_id").isNotNull() & F.col(
         "charttime"
     ).isNotNull()
-    changes = change_points(map_categories(contributing_intervals(events)), chunk_minutes=chunk_minutes)
-    probe_type = T.StructType([outputs.schema[c] for c in cols])
     probes = outputs.filter(probe_ok).select(
-        series_struct(SERIES_KEYS).alias(SERIES),
-        time_chunk(F.col("charttime"), chunk_minutes).alias(CHUNK),
-        F.col("charttime").alias("_t"),
-        F.lit(None).cast("string").alias("rateuom"),
-        *[F.lit(None).cast("double").alias(c) for c in CATEGORIES],
-        F.lit(None).cast("timestamp_ntz").alias("_timed"),
-        F.struct(*cols).alias("_probe"),
+        series_struct(SERIES_KEYS).alias(SERIES), F.col("charttime").alias("_t"), F.struct(*cols).alias("_probe")
     )
-    stream = changes.select(
-        "*", F.col("_t").alias("_timed"), F.lit(None).cast(probe_type).alias("_probe")
-    ).unionByName(probes)
-    measures = {c: (c, "sum") for c in CATEGORIES}
-    measures["_timed"] = ("_timed", "max")
-    levels = running_aggregate(stream, order="_t", measures=measures).filter(F.col("_probe").isNotNull())
-    total = left_fold_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in CATEGORIES])
-    looked = levels.select(
-        *[F.col(f"_probe.{c}").alias(c) for c in cols],
-        F.when(F.col("_timed").isNotNull(), total).otherwise(F.lit(0.0)).alias("total_rate"),
+    looked = _rates_at(_change_points_of(events, chunk_minutes), probes, chunk_minutes).select(
+        *[F.col(f"_probe.{c}").alias(c) for c in cols], "total_rate"
     )
     rest = outputs.filter(~probe_ok).select(*cols, F.lit(0.0).alias("total_rate"))
     return looked.unionByName(rest)
