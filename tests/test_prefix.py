@@ -115,15 +115,20 @@ def test_one_long_series_is_spread_over_tasks(spark):
     df = spark.createDataFrame(rows, SCHEMA).select(
         "*", series_struct(["k"]).alias(SERIES), time_chunk(F.col("t")).alias(CHUNK)
     )
-    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # A static plan with a sort-merge join keeps the output partitioned as the
+    # local windows ran, so the partition id names the task of each row.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         out = running_aggregate(df, order="t", measures={"n": ("x", "count")}).select(
             "k", "t", "n", F.spark_partition_id().alias("task")
         )
         got = out.collect()
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     hot = [r for r in got if r.k == 1]
     assert sorted(r.n for r in hot) == list(range(1, 1601))
     per_task = {}
