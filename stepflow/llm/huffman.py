@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 LONGEST = 18
-BLOCK = 1024
+BLOCK = 256
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:

@@ -5,7 +5,7 @@ code follows. `segments` has self-contained runs of whole documents:
 
     first         global position of the run's first token
     docs, sizes   ids and token counts of its documents (int64, uint32)
-    offsets       bit offset of every block of 1,024 tokens (uint32 pairs as int64), for direct access
+    offsets       bit offset of every block of 256 tokens (int64), for direct access
     bits          the Huffman-coded token ids
 
 Any segment, and any block inside it, decodes without the others.

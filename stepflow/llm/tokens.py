@@ -62,7 +62,10 @@ class _Pieces(dict):
     def word(self, piece: str) -> bytes:
         """Letters only are never split further, so they go straight to the merge table."""
         if self.normalize:
-            piece = piece.lower() if self.lowers and piece.isascii() else self.normalize(piece)
+            plain = piece.lower() if self.lowers and piece.isascii() else self.normalize(piece)
+            if plain != piece and plain.isalpha():
+                return self[plain]
+            piece = plain
         if not piece.isascii():
             piece = piece.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.packed[t.id] for t in self.tokenize(self.mark + piece)])
