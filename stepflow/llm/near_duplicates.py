@@ -7,15 +7,18 @@ documents keep sharing nodes while unrelated ones part. Nodes that stay large ar
 ones are compared exhaustively. With 12 trees a pair at the threshold shares no first-level node
 with probability 0.25**12.
 
-Three things keep groups of copies from being expanded into pairs:
+Groups of copies are never expanded into pairs:
 
 * documents with equal sets are one class from the start;
-* each class is first checked against the most similar of its nodes' pivots only (a linear number of
-  pairs), and connected components of those links are formed;
-* only pairs from different components are then compared. Links inside a component change nothing.
-
-A 64-bit sketch (one bit of each of 64 minwise tokens) skips pairs far below the threshold: a pair
-at 0.75 fails it with a probability of about 1 in 10,000. Every link is confirmed on the full sets.
+* a node only yields a spanning forest of its promising pairs. A sketch (two bits of each of 64
+  minwise tokens) tells these: a pair at 0.75 fails it with a probability of about 1 in 10,000;
+* the connected components of all forests are clusters, outside which no link can be. Full sets are
+  compared inside them, in blocks of bounded size. A large cluster is first compared within two random
+  divisions into blocks, which joins most of it; then every document outside its main component is
+  compared with all of the cluster.
+
+Every link is confirmed on the full sets, and no two documents of a cluster stay uncompared unless
+links already connect them.
 """
 
 from __future__ import annotations
@@ -33,13 +36,14 @@ from stepflow.llm.textarrays import mix, seeded, shingle_set, slices, text_bytes
 
 TREES = 12
 TOKENS = 64
-SMALL_NODE = 64
+SMALL_NODE = 2_048
+BLOCK = 256
 DEEPEST = 6
-SKETCH_DIFFERENCE = 19
+SKETCH_DIFFERENCE = 25
 PERCENT = 75
 
 _SEEDS = seeded(TOKENS, 11)
-_FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch long, tokens binary"
+_FEATURES = "id long, n_shingles long, set_a long, set_b long, sketch binary, tokens binary"
 
 
 def _long(values) -> pa.Array:
@@ -62,8 +66,9 @@ def _features(batches):
             if len(s):
                 tokens[k] = reduce(np.minimum, ((s[a : a + 4096, None] * _SEEDS).min(0) for a in range(0, len(s), 4096))) >> np.uint64(32)
                 one[k], two[k] = s.sum(), np.bitwise_xor.reduce(mix(s))
-        bits = np.packbits((mix(tokens.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view(np.uint64).ravel()
-        rows = [ids, pa.array([len(s) for s in sets], pa.int64()), _long(one), _long(two), _long(bits), pa.array([t.tobytes() for t in tokens], pa.binary())]
+        bits = mix(tokens.astype(np.uint64))
+        bits = np.packbits(np.concatenate([bits & np.uint64(1), bits >> np.uint64(63)], 1).astype(bool), axis=1)
+        rows = [ids, pa.array([len(s) for s in sets], pa.int64()), _long(one), _long(two), pa.array([b.tobytes() for b in bits], pa.binary()), pa.array([t.tobytes() for t in tokens], pa.binary())]
         yield pa.record_batch(rows, ["id", "n_shingles", "set_a", "set_b", "sketch", "tokens"])
 
 
@@ -85,13 +90,86 @@ def _branches(batches):
         for turn in (1, 2):
             chosen = mix(node + np.uint64(turn)) % np.uint64(TOKENS)
             child = mix(node ^ mix(values[np.arange(len(node)), chosen] + (chosen << np.uint64(32))))
-            yield pa.record_batch([_long(child), *(batch.column(c) for c in ("id", "sketch", "component"))], ["node", "id", "sketch", "component"])
+            yield pa.record_batch([_long(child), batch.column("id"), batch.column("sketch")], ["node", "id", "sketch"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets meet the threshold."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = key_bitmap(ends, F.col("id"))
+def _groups(batches, key: str):
+    """Runs of rows with one key, as tables, from batches that are sorted by it."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = table.column(key).to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for a, b in zip([0, *cuts[:-1]], cuts):
+            yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1] if len(cuts) else 0)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def _sketches(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
+
+
+def _promising(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Which sketches differ from one in few enough of the 64 tokens."""
+    differ = sketches ^ one
+    return np.bitwise_count(differ[:, 0] | differ[:, 1]) <= SKETCH_DIFFERENCE
+
+
+def _forest(batches):
+    """A spanning forest of the promising pairs of each node."""
+    for group in _groups(batches, "node"):
+        ids, sketches = group.column("id").to_numpy(), _sketches(group.column("sketch"))
+        left, one, two = np.arange(len(ids)), [], []
+        while len(left):
+            reached, left = [left[0]], left[1:]
+            while reached and len(left):
+                at = reached.pop()
+                near = _promising(sketches[left], sketches[at])
+                found, left = left[near], left[~near]
+                one.append(np.full(len(found), ids[at]))
+                two.append(ids[found])
+                reached.extend(found)
+        if one:
+            yield pa.record_batch([pa.array(np.concatenate(one)), pa.array(np.concatenate(two))], ["a", "b"])
+
+
+def _linked(batches):
+    """Confirmed links between the two sides of a task, without those that earlier ones make needless."""
+    for group in _groups(batches, "task"):
+        ids, side, parent = group.column("id").to_numpy(), group.column("side").to_numpy(), group.column("component").to_numpy().copy()
+        sketches = _sketches(group.column("sketch"))
+        sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        held, one, two = np.zeros(len(names), bool), [], []
+        for k in np.flatnonzero(side < 2):
+            other = (side != 1) & (parent != parent[k]) & _promising(sketches, sketches[k])
+            if not other.any():
+                continue
+            own = shingles[starts[k] : starts[k] + sizes[k]]
+            held[own] = True
+            shared = np.add.reduceat(held[shingles], starts, dtype=np.int64)
+            held[own] = False
+            for at in np.flatnonzero(other & (100 * shared >= PERCENT * (sizes + sizes[k] - shared))):
+                if parent[at] != parent[k]:
+                    one.append(ids[k])
+                    two.append(ids[at])
+                    parent[parent == parent[at]] = parent[k]
+        if one:
+            yield pa.record_batch([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["a", "b"])
+
+
+def _confirmed(tasks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) found by comparing full sets inside each task.
+
+    tasks has task, side, id, sketch and component. Side 0 is compared with itself and side 2, side 1
+    with sides 0 and 2; components say what is connected already.
+    """
+    wanted = key_bitmap(tasks, F.col("id"))
 
     def sets_of(batches):
         for batch in batches:
@@ -99,35 +177,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for ids, sets in _document_sets([batch.filter(pa.array(may_hold(wanted, ids)))]):
                 yield pa.record_batch([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
 
-    def linked(batches):
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist()):
-                one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                keep.append(100 * shared >= PERCENT * (len(one) + len(two) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sets = texts.mapInArrow(sets_of, "id long, shingles binary")
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-    return both.mapInArrow(linked, "a long, b long")
-
-
-def _near(one: str, two: str):
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(two))) <= SKETCH_DIFFERENCE
-
-
-def _across(members: DataFrame) -> DataFrame:
-    """Promising pairs of a node that different components hold."""
-    one = members.select("node", F.col("id").alias("a"), F.col("sketch").alias("s"), F.col("component").alias("c"))
-    two = members.select("node", F.col("id").alias("b"), F.col("sketch").alias("t"), F.col("component").alias("d"))
-    return one.join(two, "node").where((F.col("c") < F.col("d")) & _near("s", "t")).select("a", "b")
+    sets = texts.mapInArrow(sets_of, "id long, shingles binary").where(F.octet_length("shingles") > 0)
+    return tasks.join(sets, "id").repartition("task").sortWithinPartitions("task").mapInArrow(_linked, "a long, b long")
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the nodes that several components share, with the node's size."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(nodes.where("low < high").select("node", "size"), "node")
+def _clusters(classes: DataFrame) -> DataFrame:
+    """(id, component) of the classes that promising pairs connect."""
+    members, found = classes.select("id", "tokens", "sketch").mapInArrow(_roots, "node long, id long, sketch binary"), []
+    for depth in range(1, DEEPEST + 1):
+        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        members = stored(members.join(sizes, "node"), "nodes")
+        small = members if depth == DEEPEST else members.where(F.col("size") <= SMALL_NODE)
+        found.append(small.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node").mapInArrow(_forest, "a long, b long"))
+        large = members.where(F.col("size") > SMALL_NODE)
+        if depth == DEEPEST or large.isEmpty():
+            break
+        members = large.select("node", "id", "sketch").join(classes.select("id", "tokens"), "id").mapInArrow(_branches, "node long, id long, sketch binary").distinct()
+    return connected_components(reduce(DataFrame.union, found))
+
+
+def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect all classes that are connected by similar pairs."""
+    clusters = _clusters(classes).toDF("id", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
+    members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "sketch"), "id").withColumn("blocks", blocks), "clusters")
+    turns = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = members.withColumn("turn", turns).withColumn("block", F.pmod(F.xxhash64("id", "turn"), "blocks"))
+    tasks = dealt.select(F.xxhash64("cluster", "turn", "block").alias("task"), F.lit(0).alias("side"), "id", "sketch", F.col("id").alias("component"))
+    links = stored(_confirmed(tasks, texts), "links")
+
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    joined = large.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    joined = stored(joined.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "clusters")
+    main = joined.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("main"))
+    marked = joined.join(main, "cluster").withColumn("stray", F.col("component") != F.col("main.component"))
+    strays = marked.where("stray").groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("groups"))
+    marked = marked.join(strays, "cluster")
+    own = marked.where("stray").withColumn("group", F.pmod(F.xxhash64("id", F.lit(2)), "groups")).withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    every = marked.withColumn("group", F.explode(F.expr("sequence(0L, groups - 1)")))
+    task = F.xxhash64("cluster", "group", "block").alias("task")
+    tasks = own.select(task, F.lit(1).alias("side"), "id", "sketch", "component").union(every.select(task, F.lit(2).alias("side"), "id", "sketch", "component"))
+    return links.union(_confirmed(stored(tasks, "tasks"), texts))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,28 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = rows.where("n_shingles > 0 and id is not null")
     classes = stored(usable.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("tokens").alias("tokens")), "classes")
 
-    nodes = classes.select("id", "sketch", "tokens").mapInArrow(_roots, "node long, id long, sketch long")
-    pivots = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "id").alias("h"), F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch"))).alias("p"))
-    crowded = stored(nodes.join(pivots.where("size > 1").select("node", "p.pivot", "p.pivot_sketch"), "node"), "nodes")
-
-    nearest = crowded.where((F.col("id") != F.col("pivot")) & _near("sketch", "pivot_sketch"))
-    nearest = nearest.groupBy("id").agg(F.slice(F.array_sort(F.collect_set(F.struct(F.bit_count(F.expr("sketch ^ pivot_sketch")).alias("d"), "pivot"))), 1, 3).alias("best"))
-    pairs = stored(nearest.select(F.col("id").alias("a"), F.explode("best.pivot").alias("b")), "pairs")
-    links = stored(_confirmed(pairs, texts), "links")
-    groups = connected_components(links)
-
-    members = crowded.join(groups, "id", "left").select("node", "id", "sketch", F.coalesce("component", "id").alias("component"))
-    found = []
-    for depth in range(1, DEEPEST + 1):
-        mixed = stored(_mixed(members), "nodes")
-        found.append(_across(mixed if depth == DEEPEST else mixed.where(F.col("size") <= SMALL_NODE)))
-        large = mixed.where(F.col("size") > SMALL_NODE)
-        if depth == DEEPEST or large.isEmpty():
-            break
-        members = large.join(classes.select("id", "tokens"), "id").select("node", "id", "sketch", "component", "tokens").mapInArrow(_branches, "node long, id long, sketch long, component long").distinct()
-    more = stored(reduce(DataFrame.union, found).distinct(), "pairs")
-    groups = connected_components(links.union(_confirmed(more, texts)))
-
+    groups = connected_components(_links(classes, texts))
     named = classes.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return rows.drop("sketch", "tokens").join(named, ["set_a", "set_b"], "left").select(
