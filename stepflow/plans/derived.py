@@ -21,18 +21,13 @@ from stepflow.sources.tables import (
     materialize_table,
     namespace_exists,
     replace_table,
-    set_table_property,
     table_exists,
-    table_property,
 )
 
 RATES_TABLE = "fluid_rates"
 AMOUNTS_TABLE = "fluid_amounts"
 TABLES = (RATES_TABLE, AMOUNTS_TABLE)
 
-# Table property holding the latest storetime a stored timeline includes.
-MERGED_UP_TO = "stepflow.merged_storetime"
-
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 _ACTIONS = T.StructType(
     [*_COUNTS.fields, T.StructField("action", T.StringType())]
@@ -119,11 +114,10 @@ def merge_late_rows(
     """Bring stored tables built from rows charted up to ``cutoff`` up to date.
 
     ``events`` holds all rows, with their ``storetime``. Every series with a
-    row charted after the cutoff (or after the latest merge) is recomputed
-    from all of its rows; other series keep their stored rows untouched. Both
-    tables are replaced atomically. The latest merged storetime is recorded on
-    the rates table, so repeating a merge finds no new rows and changes
-    nothing. Returns the stored rates table.
+    row charted after the cutoff is recomputed from all of its rows; other
+    series keep their stored rows. Both tables are replaced atomically.
+    Recomputing a series gives the same rows each time, so a merge can be
+    repeated, also after late rows or a refresh. Returns the stored rates table.
     """
     rates_name = f"{namespace}.{RATES_TABLE}"
     amounts_name = f"{namespace}.{AMOUNTS_TABLE}"
@@ -131,13 +125,8 @@ def merge_late_rows(
         if not table_exists(spark, name):
             raise TableExists(f"table {name} is missing; build it first")
 
-    merged = table_property(spark, rates_name, MERGED_UP_TO)
-    since = ntz_literal(cutoff)
-    if merged is not None:
-        since = F.greatest(since, ntz_literal(merged))
-    new_rows = events.filter(F.col(storetime) > since)
-    latest = new_rows.agg(F.max(storetime).alias("m")).first()["m"]
-    if latest is None:
+    new_rows = events.filter(F.col(storetime) > ntz_literal(cutoff))
+    if new_rows.isEmpty():
         return spark.table(rates_name)
 
     touched = _series_of(new_rows)
@@ -150,7 +139,6 @@ def merge_late_rows(
     new_rates = kept.unionByName(fresh_rates)
     replace_table(new_rates, rates_name)
     replace_table(amounts_from_rates_table(spark, rates_name), amounts_name)
-    set_table_property(spark, rates_name, MERGED_UP_TO, latest.isoformat(sep=" "))
     return spark.table(rates_name)
 
 

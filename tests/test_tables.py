@@ -91,6 +91,22 @@ def test_merge_late_rows_rewrites_only_touched_series_and_is_idempotent(spark):
     assert _rows(spark.table(f"{ns}.fluid_rates")) == snapshot
 
 
+def test_merge_finds_rows_that_arrive_before_the_last_merged_time_or_after_a_refresh(spark):
+    base = W.input_frame(spark)
+    day = F.when(F.col("stay_id") == 1, 5).when(F.col("stay_id") == 5, 3).otherwise(1)
+    events = base.withColumn("storetime", F.expr("TIMESTAMP_NTZ'2150-01-01 00:00:00'") + F.make_dt_interval(day))
+    early = events.filter(F.col("stay_id").isNull() | (F.col("stay_id") != 5))
+    known = events.filter("storetime <= TIMESTAMP_NTZ'2150-01-02 00:00:00'")
+    ns = _ns()
+    D.build_derived_tables(spark, known, ns)
+    D.merge_late_rows(spark, early, ns, "2150-01-02 00:00:00")
+    D.merge_late_rows(spark, events, ns, "2150-01-02 00:00:00")
+    assert _rows(spark.table(f"{ns}.fluid_rates")) == _rows(R.fluid_rates(base))
+    D.refresh_derived_tables(spark, known, ns)
+    D.merge_late_rows(spark, events, ns, "2150-01-02 00:00:00")
+    assert _rows(spark.table(f"{ns}.fluid_rates")) == _rows(R.fluid_rates(base))
+
+
 def test_preview_returns_a_bounded_sub_multiset(spark):
     events = W.input_frame(spark)
     ns = _ns()
