@@ -21,7 +21,7 @@ _TEXTS = Path(__file__).with_name("license_texts")
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces, without copyright lines and with one spelling of each word."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t*#/]*(copyright|\(c\)|©)[^\n]*$|all rights reserved\.?", " ")
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t*#/]*(copyright[ \t:]*(\(c\)|©|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©)[^\n]*$|all rights reserved\.?", " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {variant} "), F.lit(f" {usual} "))

@@ -122,7 +122,8 @@ def test_plan_is_close_to_the_fewest_sequences():
         for length, copies in used.items():
             held[length] += copies * times
     assert (held[1:] == counts).all()
-    assert sum(times for _, times in plan) <= 1.01 * (lengths * counts).sum() / 1024 + 2
+    fewest = max((lengths * counts).sum() / 1024, counts[512:].sum())  # no two pieces over half fit together
+    assert sum(times for _, times in plan) <= 1.01 * fewest + 2
 
 
 def test_huffman_round_trip():
