@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stepflow.llm.scratch import stored
 from stepflow.llm.tokens import END_ID, encoder
 
-TILT = 0.02
+TILT = 1.0
 FEW_PIECES = 4_000
 RANKED_TOGETHER = 200_000
 
