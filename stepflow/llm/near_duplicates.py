@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from stepflow.llm.clusters import key_runs, links_inside
 from stepflow.llm.components import connected_components
 from stepflow.llm.keyfilter import key_bitmap, may_hold
 from stepflow.llm.scratch import stored
@@ -37,7 +38,6 @@ from stepflow.llm.textarrays import mix, seeded, shingle_set, slices, text_bytes
 TREES = 12
 TOKENS = 64
 SMALL_NODE = 2_048
-BLOCK = 256
 DEEPEST = 6
 SKETCH_DIFFERENCE = 25
 PERCENT = 75
@@ -93,21 +93,6 @@ def _branches(batches):
             yield pa.record_batch([_long(child), batch.column("id"), batch.column("sketch")], ["node", "id", "sketch"])
 
 
-def _groups(batches, key: str):
-    """Runs of rows with one key, as tables, from batches that are sorted by it."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        keys = table.column(key).to_numpy()
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        for a, b in zip([0, *cuts[:-1]], cuts):
-            yield table.slice(a, b - a)
-        rest = table.slice(cuts[-1] if len(cuts) else 0)
-    if rest is not None and rest.num_rows:
-        yield rest
-
-
 def _sketches(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
 
@@ -120,7 +105,7 @@ def _promising(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
 
 def _forest(batches):
     """A spanning forest of the promising pairs of each node."""
-    for group in _groups(batches, "node"):
+    for group in key_runs(batches, "node"):
         ids, sketches = group.column("id").to_numpy(), _sketches(group.column("sketch"))
         left, one, two = np.arange(len(ids)), [], []
         while len(left):
@@ -138,7 +123,7 @@ def _forest(batches):
 
 def _linked(batches):
     """Confirmed links between the two sides of a task, without those that earlier ones make needless."""
-    for group in _groups(batches, "task"):
+    for group in key_runs(batches, "task"):
         ids, side, parent = group.column("id").to_numpy(), group.column("side").to_numpy(), group.column("component").to_numpy().copy()
         sketches = _sketches(group.column("sketch"))
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
@@ -164,11 +149,7 @@ def _linked(batches):
 
 
 def _confirmed(tasks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) found by comparing full sets inside each task.
-
-    tasks has task, side, id, sketch and component. Side 0 is compared with itself and side 2, side 1
-    with sides 0 and 2; components say what is connected already.
-    """
+    """Links (a, b) found by comparing full sets inside each task."""
     wanted = key_bitmap(tasks, F.col("id"))
 
     def sets_of(batches):
@@ -196,33 +177,6 @@ def _clusters(classes: DataFrame) -> DataFrame:
     return connected_components(reduce(DataFrame.union, found))
 
 
-def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect all classes that are connected by similar pairs."""
-    clusters = _clusters(classes).toDF("id", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
-    members = stored(clusters.join(sizes, "cluster").join(classes.select("id", "sketch"), "id").withColumn("blocks", blocks), "clusters")
-    turns = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    dealt = members.withColumn("turn", turns).withColumn("block", F.pmod(F.xxhash64("id", "turn"), "blocks"))
-    tasks = dealt.select(F.xxhash64("cluster", "turn", "block").alias("task"), F.lit(0).alias("side"), "id", "sketch", F.col("id").alias("component"))
-    links = stored(_confirmed(tasks, texts), "links")
-
-    large = members.where("blocks > 1")
-    if large.isEmpty():
-        return links
-    joined = large.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    joined = stored(joined.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "clusters")
-    main = joined.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("main"))
-    marked = joined.join(main, "cluster").withColumn("stray", F.col("component") != F.col("main.component"))
-    strays = marked.where("stray").groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("groups"))
-    marked = marked.join(strays, "cluster")
-    own = marked.where("stray").withColumn("group", F.pmod(F.xxhash64("id", F.lit(2)), "groups")).withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    every = marked.withColumn("group", F.explode(F.expr("sequence(0L, groups - 1)")))
-    task = F.xxhash64("cluster", "group", "block").alias("task")
-    tasks = own.select(task, F.lit(1).alias("side"), "id", "sketch", "component").union(every.select(task, F.lit(2).alias("side"), "id", "sketch", "component"))
-    return links.union(_confirmed(stored(tasks, "tasks"), texts))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of docs: doc_id, n_shingles, component_id, kept.
 
@@ -238,7 +192,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = rows.where("n_shingles > 0 and id is not null")
     classes = stored(usable.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("tokens").alias("tokens")), "classes")
 
-    groups = connected_components(_links(classes, texts))
+    groups = connected_components(links_inside(_clusters(classes), classes.select("id", "sketch"), lambda tasks: _confirmed(tasks, texts)))
     named = classes.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return rows.drop("sketch", "tokens").join(named, ["set_a", "set_b"], "left").select(
