@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stepflow.llm import huffman
 from stepflow.llm.benchmark_leaks import benchmark_passages, benchmark_report
 from stepflow.llm.components import connected_components
-from stepflow.llm.fuzzy_lines import edit_similarity, without_repeated_lines
+from stepflow.llm.fuzzy_lines import few_edits, without_repeated_lines
 from stepflow.llm.language_id import predict_languages, train_languages
 from stepflow.llm.licenses import known_licenses, license_scan
 from stepflow.llm.near_duplicates import near_duplicates
@@ -162,7 +162,7 @@ def test_repeated_lines_keep_their_first_occurrence(documents):
     texts = [line + "\nshort", "own words only in this line here\n" + line.upper() + "!", line, None, "short\nshort"]
     left = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts)).collect()}
     assert left == {0: texts[0], 1: "own words only in this line here", 2: "", 3: None, 4: "short\nshort"}
-    assert edit_similarity(np.arange(10), np.append(np.arange(9), 99)) == pytest.approx(0.9)
+    assert few_edits(np.arange(10), [np.append(np.arange(9), 99)]).all()
 
 
 def test_licenses_match_by_canonical_text(spark, documents):
@@ -192,3 +192,26 @@ def test_languages_on_held_out_texts(documents):
     assert np.mean([r.lang_pred == ("aa" if r.doc_id % 2 else "zz") for r in rows]) > 0.97
     odd = {r.doc_id: r.lang_pred for r in predict_languages(documents(None, "", "12 !", "abc"), network).collect()}
     assert [odd[k] for k in range(3)] == ["und"] * 3 and odd[3] in ("aa", "zz")
+
+
+def test_few_edits_agrees_with_the_full_edit_distance():
+    def distance(one, two):
+        row = list(range(len(two) + 1))
+        for i, a in enumerate(one, 1):
+            new = [i]
+            for j, b in enumerate(two, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+            row = new
+        return row[-1]
+
+    draw = np.random.default_rng(1)
+    for _ in range(100):
+        one, others = draw.integers(0, 6, draw.integers(5, 45)), []
+        for _ in range(6):
+            words = list(one)
+            for _ in range(draw.integers(0, 6)):
+                at = draw.integers(0, len(words))
+                words[at : at + draw.integers(0, 2)] = draw.integers(0, 6, draw.integers(0, 2))
+                words = words or [0]
+            others.append(np.array(words))
+        assert few_edits(one, others).tolist() == [10 * distance(one, w) <= max(len(one), len(w)) for w in others]
