@@ -145,7 +145,7 @@ def single_stay_timeline(spark, folder, stay_id: int | None = None):
             .orderBy(F.col("count").desc(), F.col("stay_id"))
             .first()
         )
-        stay_id = busiest["stay_id"]
+        stay_id = busiest["stay_id"] if busiest else None
     return R.fluid_rates(events.filter(F.col("stay_id") == F.lit(stay_id)))
 
 
@@ -232,7 +232,7 @@ def first_day_intake(spark, folder):
 
 
 def stays_without_intake(spark, folder):
-    return REP.stays_without_intake(fluid_rates(spark, folder), stays(spark, folder))
+    return REP.stays_without_intake(timeline_events(spark, folder), stays(spark, folder))
 
 
 def careunit_category_volumes(spark, folder):

@@ -124,10 +124,17 @@ def intake_per_kg(amounts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def peak_total_rate(rates: DataFrame) -> DataFrame:
-    """Highest total rate per series and the earliest start where it is reached."""
+    """Highest total rate per series and the earliest start where it is reached.
+
+    Segments meet their series' peak per (series, day chunk), and only in chunks that reach it, so
+    that a long series is spread over many tasks.
+    """
     segs = _positive_length(rates).select(series_struct(SERIES_KEYS).alias(SERIES), "starttime", "total_rate")
-    peaks = segs.groupBy(SERIES).agg(F.max("total_rate").alias("_peak"))
-    near = segs.join(peaks, SERIES, "inner").filter(F.col("total_rate") >= F.col("_peak") - F.lit(EPS))
+    segs = segs.withColumn(CHUNK, time_chunk(F.col("starttime")))
+    highest = segs.groupBy(SERIES, CHUNK).agg(F.max("total_rate").alias("_highest"))
+    peaks = highest.groupBy(SERIES).agg(F.max("_highest").alias("_peak"))
+    reached = highest.join(peaks, SERIES, "inner").filter(F.col("_highest") >= F.col("_peak") - F.lit(EPS))
+    near = segs.join(reached, [SERIES, CHUNK], "inner").filter(F.col("total_rate") >= F.col("_peak") - F.lit(EPS))
     first = near.groupBy(SERIES).agg(F.max("_peak").alias("peak_total_rate"), F.min("starttime").alias("peak_start"))
     return first.select(*_unpack_series(), "peak_total_rate", "peak_start")
 
@@ -356,9 +363,9 @@ def first_day_intake(rates: DataFrame, stays: DataFrame, hours: int = 24) -> Dat
     )
 
 
-def stays_without_intake(rates: DataFrame, stays: DataFrame) -> DataFrame:
-    """Stays that appear in no rate timeline row."""
-    with_rows = rates.filter(F.col("stay_id").isNotNull()).select("stay_id").distinct()
+def stays_without_intake(events: DataFrame, stays: DataFrame) -> DataFrame:
+    """Stays that appear in no rate timeline row, which are those without a contributing interval."""
+    with_rows = contributing_intervals(events).filter(F.col("stay_id").isNotNull()).select("stay_id").distinct()
     return stays.join(with_rows, "stay_id", "left_anti").select(
         "stay_id", "subject_id", "hadm_id", "first_careunit", "intime"
     )
