@@ -27,9 +27,9 @@ def key_bitmap(keys: DataFrame, key: Column, words: int = WORDS) -> np.ndarray:
             yield pa.record_batch([pa.array(word.astype(np.int32)), pa.array(bit.view(np.int64))], ["word", "bits"])
 
     taken = keys.select(key.cast("long").alias("k")).where("k is not null").mapInArrow(places, "word int, bits long")
-    rows = taken.groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = taken.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(words, np.uint64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepflow.llm import huffman
+from stepflow.llm import fuzzy_lines, huffman
 from stepflow.llm.benchmark_leaks import benchmark_passages, benchmark_report
 from stepflow.llm.components import connected_components
 from stepflow.llm.fuzzy_lines import few_edits, without_repeated_lines
@@ -165,6 +165,27 @@ def test_repeated_lines_keep_their_first_occurrence(documents):
     assert few_edits(np.arange(10), [np.append(np.arange(9), 99)]).all()
 
 
+@pytest.mark.parametrize("block", [4096, 3])
+def test_every_line_with_few_edits_is_found(documents, monkeypatch, block):
+    """Made-up lines, each followed by a copy in which a tenth of the words, or one more, are edited."""
+    monkeypatch.setattr(fuzzy_lines, "NODE_BLOCK", block)
+    draw, texts, similar = random.Random(4), [], []
+    common = words(12, 1)
+    for k in range(400):
+        size = draw.choice([10, 11, 19, 20, 29, 40, 75, 100, 200])
+        line, edits = words(size, 100 + k), size // 10 + k % 2
+        if k % 10 == 0 and size > 20:
+            line[:12] = common
+        copy = list(line)
+        for at in draw.sample(range(size), edits):
+            copy[at] = "edited" + "abcdefghij"[at % 10] * 3
+        texts += [" ".join(line), " ".join(copy)]
+        similar.append(k % 2 == 0)
+    rows = {r.doc_id: r.n_removed_lines for r in without_repeated_lines(documents(*texts)).collect()}
+    assert [rows[2 * k + 1] == 1 for k in range(400)] == similar
+    assert not any(rows[2 * k] for k in range(400))
+
+
 def test_licenses_match_by_canonical_text(spark, documents):
     mit = (Path(__file__).parents[2] / "stepflow/llm/license_texts/MIT").read_text()
     texts = [*ODD, "Copyright (c) 2020 Somebody\n\n" + mit.replace(" ", "\n ").upper(), mit[:-40], "Text.\nReleased under the MIT Licence!"]
