@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from stepflow.llm.textarrays import SHINGLE_WORDS, mix, powers, seeded, slices, text_bytes, windows, word_hashes
 
 LONG_REPEAT = 10
-MOST_COVERED_PERCENT = 20
+MOST_COVERED_PERCENT = 10
 TOO_LONG_REPEAT = 50
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -134,7 +134,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     covered by repeated passages of 10 words or more) and longest_repeat (words, rounded down
     to a multiple of five).
 
-    A text that passes the base rules is kept if repeated passages cover at most 20% of it and none
+    A text that passes the base rules is kept if repeated passages cover at most 10% of it and none
     has 50 words or more. A NULL or empty text has no words and fails.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

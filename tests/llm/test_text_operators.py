@@ -91,6 +91,14 @@ def test_repetition_rules(documents):
     assert rows[10].n_dup_lines == 1 and not rows[0].kept and rows[0].n_words == 0
 
 
+def test_short_repeated_passages_that_cover_much_of_a_text(documents):
+    """Made-up text: two passages of 15 words, each found twice, in 400 words (15% covered)."""
+    one, two, rest = words(15, 7), words(15, 8), words(340, 9)
+    text = [*one, *rest[:100], *two, *rest[100:200], *one, *rest[200:300], *two, *rest[300:]]
+    row = repetition_rules(documents(" ".join(text))).first()
+    assert not row.base_failed and row.longest_repeat < 50 and 10 < row.repeat_percent < 20 and not row.kept
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     from tokenizers import Tokenizer
