@@ -8,7 +8,7 @@ weighted by its count.
 
 A window can only reach the threshold if enough of its shingles occur in the benchmark. A bitmap of
 fixed size tells which shingles may, so that fingerprints are computed for few windows, and no window
-that would pass is lost.
+that would pass is lost. A text shorter than an item is compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -79,6 +79,27 @@ def _fingerprinted(lengths: list[int], bitmap: np.ndarray | None):
     return rows
 
 
+def _short_texts(lengths: list[int], bitmap: np.ndarray):
+    """Whole texts, once for each length of longer items that they may be similar to."""
+
+    def rows(batches):
+        for batch in slices(batches):
+            hashes, _, first = word_hashes(*text_bytes(batch.column("text")))
+            sequences, sizes = _sequences(hashes, SHINGLE_WORDS), np.diff(first)
+            known = np.append(0, np.cumsum(may_hold(bitmap, sequences)))
+            own = np.maximum(sizes - SHINGLE_WORDS + 1, 0)
+            begin = np.minimum(first[:-1], len(sequences))
+            held = known[np.minimum(begin + own, len(sequences))] - known[begin]
+            for n in lengths:
+                texts = np.flatnonzero((own > 0) & (sizes < n) & (held * (100 + PERCENT) >= PERCENT * (own + n - SHINGLE_WORDS + 1)))
+                if len(texts):
+                    shingles = [sequences[first[t] : first[t] + own[t]].tobytes() for t in texts]
+                    columns = [batch.column("id").take(pa.array(texts)), pa.array(sizes[texts].astype(np.int32)), pa.array(np.full(len(texts), n, np.int32)), pa.array(shingles, pa.binary())]
+                    yield pa.record_batch(columns, ["doc_id", "n_words", "item_words", "one"])
+
+    return rows
+
+
 def weighted_similarity(one: bytes, two: bytes) -> float:
     """Weighted Jaccard similarity of two lists of shingles, by count."""
     a, b = Counter(np.frombuffer(one, np.uint64).tolist()), Counter(np.frombuffer(two, np.uint64).tolist())
@@ -125,6 +146,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     texts = windows.select(F.col("id").alias("doc_id"), "start", "n_words", F.col("shingles").alias("one"))
     known = items.select(F.col("id").alias("item_id"), "n_words", F.col("shingles").alias("two"))
     checked = pairs.join(texts, ["doc_id", "start", "n_words"]).join(known, ["item_id", "n_words"])
+    columns = ["doc_id", "item_id", "start", "n_words", "one", "two"]
+    short = rows.mapInArrow(_short_texts(lengths, bitmap), "doc_id long, n_words int, item_words int, one binary").distinct()
+    short = short.join(known.withColumnRenamed("n_words", "item_words"), "item_words").withColumn("start", F.lit(0).cast("long"))
+    checked = checked.select(columns).union(short.select(columns))
     found = checked.mapInArrow(_similar, "doc_id long, item_id long, start long, n_words int, similarity double")
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"), "n_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.start")).alias("start"), "best.n_words", "best.similarity")

@@ -159,10 +159,10 @@ def test_benchmark_passages(documents):
     item = " ".join(words(40, 9))
     other = item.split()
     other[20] = "changed"
-    texts = [*ODD, "before " + item.upper() + " after", "x " + " ".join(other), " ".join(words(80, 10)), " ".join(item.split()[:15])]
+    texts = [*ODD, "before " + item.upper() + " after", "x " + " ".join(other), " ".join(words(80, 10)), " ".join(item.split()[:15]), " ".join(item.split()[:-1]), " ".join(item.split()[:32])]
     benchmark = documents(item, None, "", "tiny item").withColumnRenamed("doc_id", "item_id")
-    assert {(r.doc_id, r.item_id) for r in benchmark_passages(documents(*texts), benchmark).collect()} == {(8, 0), (9, 0)}
-    assert {r.doc_id for r in benchmark_report(documents(*texts), benchmark).collect() if not r.kept} == {8, 9}
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(documents(*texts), benchmark).collect()} == {(8, 0), (9, 0), (12, 0), (13, 0)}
+    assert {r.doc_id for r in benchmark_report(documents(*texts), benchmark).collect() if not r.kept} == {8, 9, 12, 13}
 
 
 def test_repeated_lines_keep_their_first_occurrence(documents):
