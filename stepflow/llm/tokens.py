@@ -3,7 +3,7 @@
 Tokenizers of the supported kinds never join characters across a single space: such a space starts
 a new token (byte-level pieces) or is dropped (pieces with word ends). A text is therefore cut before
 these spaces, and the ids of its pieces, kept in a bounded table, are put together again. The result
-equals encoding the text as a whole.
+equals encoding the text as a whole. Texts that hold the name of an added token are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -81,13 +81,18 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizer
+        self.added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
         self.bare = _Pieces(tokenizer, "", None)
         self.spaced = _Pieces(tokenizer, " ", self.bare)
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text. A NULL is an empty text. Names of special tokens are ordinary text."""
+        """Ids of a whole text. A NULL is an empty text. The name of an added token becomes that token."""
         if not text:
             return b""
+        plain = text.lower()
+        if any(name in plain for name in self.added):
+            return b"".join([self.bare.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         for table in (self.bare, self.spaced):
             if len(table) > MOST_PIECES:
                 table.clear()

@@ -105,8 +105,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
 
     definition = Path(tokenizer_file(name)).read_text()
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
-    for text in [*ODD[1:], "don't  stop", "a\n b", "a \nb", "a\n  b", " x² ½ ", "ΑΣ. x", "In.\nThe  end"]:
+    for text in [*ODD[1:], "don't  stop", "a\n b", "a \nb", "a\n  b", " x² ½ ", "ΑΣ. x", "In.\nThe  end", "a <|endoftext|> b", "<|startoftext|>A <|ENDOFTEXT|>"]:
         assert np.frombuffer(encoder(definition).encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
