@@ -17,6 +17,9 @@ SPELLINGS = {
     "merchantibility": "merchantability", "organisation": "organization", "acknowledgement": "acknowledgment", "https": "http", "favour": "favor",
 }
 _TEXTS = Path(__file__).with_name("license_texts")
+#: Licence ids and patterns of the names that canonical lines give them.
+_NOTICES = _TEXTS / "notices.tsv"
+_BEFORE_NAME = r"\b(under|license|licensed)( the| a| an| terms| and| conditions| of)* "
 
 
 def canonical(text: Column) -> Column:
@@ -29,29 +32,29 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(digest, license_id) of the texts and one-line notices that come with the library."""
-    texts = [(path.name.rsplit("~")[0], path.read_text()) for path in sorted(_TEXTS.iterdir())]
-    notices = [tuple(line.split("\t")) for name, text in texts if name == "notices.tsv" for line in text.splitlines()]
-    rows = [row for row in texts if row[0] != "notices.tsv"] + notices
+    """(digest, license_id) of the texts that come with the library."""
+    rows = [(path.name.rsplit("~")[0], path.read_text()) for path in sorted(_TEXTS.iterdir()) if path != _NOTICES]
     table = spark.createDataFrame(rows, "license_id string, text string")
     return table.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license_id").dropDuplicates(["digest"])
 
 
+def named_licenses(text: Column) -> Column:
+    """Sorted ids of the licences that lines of the text name, in words ("under the MIT License") or as SPDX identifiers."""
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike(r"licen[sc]e|\bunder\b")), canonical)
+    names = [row.split("\t") for row in _NOTICES.read_text().splitlines()]
+    worded = F.flatten(F.transform(lines, lambda line: F.array_compact(F.array(*[F.when(line.rlike(f"{_BEFORE_NAME}({name})\\b"), F.lit(id_)) for id_, name in names]))))
+    tags = F.regexp_extract_all(text, F.lit(r"SPDX-License-Identifier:[ \t]*([^\n]*)"), F.lit(1))
+    spdx = F.flatten(F.transform(tags, lambda tag: F.regexp_extract_all(F.regexp_replace(tag, r"\bWITH\s+\S+|\b(AND|OR)\b", " "), F.lit(r"([A-Za-z0-9][A-Za-z0-9.+-]*)"), F.lit(1))))
+    return F.coalesce(F.array_sort(F.array_distinct(F.concat(worded, spdx))), F.expr("cast(array() as array<string>)"))
+
+
 def license_scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of docs: doc_id, license_id (the whole text is that licence, else NULL), notices.
 
-    notices lists the licences that a whole line of the text names, sorted, without repeats. known has
+    notices lists the licences that lines of the text name, sorted, without repeats. known has
     the columns digest and license_id, and each digest once. NULL, empty and unknown texts get NULL and
     an empty list. Rows with repeated or NULL ids are looked up like any other.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[sc]e"))
-    units = rows.select(
-        "row", "doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest"),
-        F.transform(lines, lambda line: F.sha2(canonical(line), 256)).alias("lines"),
-    )
-    named = units.join(known, "digest", "left").select("row", "doc_id", "license_id", "lines")
-    found = named.where(F.size("lines") > 0).select("row", F.explode("lines").alias("digest")).join(known.withColumnRenamed("license_id", "notice"), "digest")
-    found = found.groupBy("row").agg(F.sort_array(F.collect_set("notice")).alias("notices"))
-    none = F.expr("cast(array() as array<string>)")
-    return named.join(found, "row", "left").select("doc_id", "license_id", F.coalesce("notices", none).alias("notices"))
+    text = F.col(text_col).cast("string")
+    units = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.sha2(canonical(text), 256).alias("digest"), named_licenses(text).alias("notices"))
+    return units.join(known, "digest", "left").select("doc_id", "license_id", "notices")

@@ -201,6 +201,21 @@ def test_licenses_match_by_canonical_text(spark, documents):
     assert rows[10].notices == ["MIT"] and rows[0].notices == []
 
 
+def test_long_licenses_and_general_notices(spark, documents):
+    folder = Path(__file__).parents[2] / "stepflow/llm/license_texts"
+    names = ["Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    notices = {
+        "This file is distributed under the terms of the GNU General Public License v2.": ["GPL-2.0"],
+        "# SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0)": ["GPL-2.0-only", "MIT"],
+        "Available under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "We went under the bridge without a license.": [],
+    }
+    rows = {r.doc_id: r for r in license_scan(documents(*[(folder / n).read_text() for n in names], *notices), known_licenses(spark)).collect()}
+    assert [rows[k].license_id for k in range(5)] == names
+    assert [rows[5 + k].notices for k in range(5)] == list(notices.values())
+
+
 def test_toxicity_on_held_out_texts(documents):
     """Made-up texts: rude words stand in for real ones."""
     texts = [" ".join(words(50, k) + (["rudeword", "nastyword"][: 1 + k % 2] if k % 3 == 0 else [])) for k in range(300)]
