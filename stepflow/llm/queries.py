@@ -7,14 +7,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stepflow.llm.benchmark_leaks import benchmark_report
+from stepflow.llm.byte_bpe import decode_texts, encode_texts
 from stepflow.llm.fuzzy_lines import without_repeated_lines
 from stepflow.llm.language_id import predict_languages, train_languages
 from stepflow.llm.licenses import known_licenses, license_scan
 from stepflow.llm.near_duplicates import near_duplicates
 from stepflow.llm.packing import pack_documents
+from stepflow.llm.phrases import collocations
 from stepflow.llm.repeated_spans import without_repeated_spans
 from stepflow.llm.repetition import repetition_rules
-from stepflow.llm.scratch import new_folder
+from stepflow.llm.scratch import new_folder, stored
+from stepflow.llm.token_alignment import DIGESTS, TokenizerPair, align_tokens, group_digests, link_statistics, linkable_pairs
 from stepflow.llm.token_files import read_token_files, write_token_files
 from stepflow.llm.tokens import tokenizer_file
 from stepflow.llm.toxicity import toxicity_scores, train_severity
@@ -81,3 +84,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = predict_languages(docs, train_languages(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its token pairs are."""
+    a, b = Path(tokenizer_file("byte_bpe_50k.json")).read_text(), Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    pair = TokenizerPair(a, b)
+    aligned = stored(align_tokens(table(spark, folder, "documents"), a, b), "alignment")
+    measured = link_statistics(aligned, linkable_pairs(pair.a_bytes, pair.b_bytes), len(pair.b_bytes))
+    return measured.mapInArrow(group_digests, DIGESTS).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document as byte-level BPE ids, decode them, and describe both."""
+    ranks = Path(tokenizer_file("byte_bpe_multi_50k.tiktoken")).read_bytes()
+    decoded = decode_texts(encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most strongly associated."""
+    return collocations(table(spark, folder, "documents"))
