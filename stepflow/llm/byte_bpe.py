@@ -59,13 +59,17 @@ def _short_parts(text: str, size: int) -> Iterator[tuple[str, bool]]:
         yield text[at:], False
 
 
+def rank_table(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file, which has a base64 token and its rank on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class ByteCodec:
-    """Encoder and decoder for the content of a rank file (base64 token and rank on each line)."""
+    """Encoder and decoder for a table of tokens and their ranks."""
 
-    def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, table: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         import tiktoken
 
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.split = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=table, special_tokens={})
         self.one = tiktoken.Encoding("one", pat_str=r"(?s).+", mergeable_ranks=table, special_tokens={})
 
@@ -83,7 +87,7 @@ def codec(ranks: bytes, pattern: str) -> ByteCodec:
     """This worker's codec for a rank file."""
     if (ranks, pattern) not in _loaded:
         _loaded.clear()
-        _loaded[ranks, pattern] = ByteCodec(ranks, pattern)
+        _loaded[ranks, pattern] = ByteCodec(rank_table(ranks), pattern)
     return _loaded[ranks, pattern]
 
 

@@ -14,6 +14,8 @@ between languages, so one pass counts every language. Then:
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,15 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stepflow.llm.double_array import DoubleArrayTrie
 from stepflow.llm.keyfilter import key_bitmap, may_hold
-from stepflow.llm.scratch import discard, stored
+from stepflow.llm.scratch import discard, rows_per_batch, stored
 from stepflow.llm.textarrays import mix, seeded, slices, text_bytes, word_hashes
 
 LONGEST = 5
 TRIE_PHRASES = 1_000_000
 FILTER_WORDS = 1 << 20
-ROW_BYTES = 4_000_000
+ROW_BYTES = 1_000_000
+RUNS_PER_BATCH = 4
+MERGED_KEYS = 1_000_000
 
 _STEP = seeded(1, 13)[0]
 _BREAKS = np.zeros(256, bool)
@@ -37,38 +41,114 @@ _CLEAN[65:91] += 32
 _CLEAN[_BREAKS] = 10
 
 
+class _Words:
+    """The words of a slice of texts: a 64-bit id for each, which differs between languages."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        data, ends = text_bytes(batch.column("text"))
+        breaks, self.data = np.cumsum(_BREAKS[data], dtype=np.int32), _CLEAN[data]
+        words, self.starts, firsts = word_hashes(self.data, ends, lower=False)
+        self.langs, self.text = batch.column("lang").to_pylist(), np.repeat(np.arange(batch.num_rows), np.diff(firsts))
+        salt = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(self.langs)}
+        self.ids = mix(words + np.array([salt[lang] for lang in self.langs], np.uint64)[self.text])
+        self.cuts = 1 + np.flatnonzero((np.diff(breaks[self.starts]) != 0) | (np.diff(self.text) != 0))
+
+    def spell(self, k: int) -> tuple[str, str]:
+        """(language, word) of the k-th word."""
+        at, limit = int(self.starts[k]), int(self.starts[k + 1]) if k + 1 < len(self.starts) else len(self.data)
+        return self.langs[self.text[k]], self.data[at:limit].tobytes().split(None, 1)[0].decode()
+
+
+def _texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
+
+
 def word_runs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Runs of word ids (unsigned 64-bit integers; 0 between pieces) with the words that occur in each run."""
+    """Runs of word ids (unsigned 64-bit integers, with a 0 between pieces that phrases cannot cross).
+
+    totals has the number of words of each language in the run.
+    """
 
     def runs(batches):
         for batch in slices(batches, limit=ROW_BYTES):
-            data, ends = text_bytes(batch.column("text"))
-            langs = batch.column("lang").to_pylist()
-            data, breaks = _CLEAN[data], np.cumsum(_BREAKS[data], dtype=np.int64)
-            words, starts, firsts = word_hashes(data, ends, lower=False)
-            if not len(words):
-                continue
-            salt = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(langs)}
-            text = np.repeat(np.arange(len(langs)), np.diff(firsts))
-            ids = mix(words + np.array([salt[lang] for lang in langs], np.uint64)[text])
-            after = np.append(False, (np.diff(breaks[starts]) != 0) | (np.diff(text) != 0))
-            run = np.insert(ids, np.flatnonzero(after), 0)
-
-            known, at, n = np.unique(ids, return_index=True, return_counts=True)
-            whole, tails = data.tobytes(), np.append(starts[1:], len(data))
-            tails = np.minimum(tails, ends[1:][text])
-            found = [whole[a:b].rstrip(b" \t\n\v\f\r").decode() for a, b in zip(starts[at].tolist(), tails[at].tolist())]
-            fields = [pa.array(known.view(np.int64)), pa.array([langs[k] for k in text[at].tolist()]), pa.array(found), pa.array(n)]
-            inside = pa.StructArray.from_arrays(fields, ["id", "lang", "word", "n"])
-            vocabulary = pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), inside)
-            yield pa.record_batch([pa.array([run.tobytes()], pa.binary()), vocabulary], ["ids", "words"])
-
-    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
-    return rows.mapInArrow(runs, "ids binary, words array<struct<id: long, lang: string, word: string, n: long>>")
+            words = _Words(batch)
+            totals = Counter()
+            for lang, n in zip(words.langs, np.bincount(words.text, minlength=batch.num_rows).tolist()):
+                totals[lang] += n
+            run = np.insert(words.ids, words.cuts, 0).tobytes()
+            yield pa.record_batch([pa.array([run], pa.binary()), pa.array([[*totals.items()]], pa.map_(pa.string(), pa.int64()))], ["ids", "totals"])
+
+    return _texts(docs, text_col, lang_col).mapInArrow(runs, "ids binary, totals map<string, long>")
+
+
+def spellings(docs: DataFrame, ids: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(id, lang, word) of the given word ids."""
+    wanted = key_bitmap(ids, F.col("id"), FILTER_WORDS)
+
+    def spelled(batches):
+        for batch in slices(batches, limit=ROW_BYTES):
+            words = _Words(batch)
+            found, first = np.unique(words.ids, return_index=True)
+            kept = may_hold(wanted, found)
+            names = [words.spell(k) for k in first[kept].tolist()]
+            columns = [pa.array(found[kept].view(np.int64)), *(pa.array([name[k] for name in names], pa.string()) for k in range(2))]
+            yield pa.record_batch(columns, ["id", "lang", "word"])
+
+    return _texts(docs, text_col, lang_col).mapInArrow(spelled, "id long, lang string, word string").distinct().join(ids, "id", "left_semi")
+
+
+def _totals(counts: Iterable[tuple[np.ndarray, np.ndarray]], most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up counts by key. The sums come at the end, with ascending keys, and before that whenever there are more than `most`."""
+    held, size, limit = [], 0, MERGED_KEYS
+
+    def merged():
+        keys, n = (np.concatenate(side) for side in zip(*held))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return keys[first], np.add.reduceat(n[order], first) if len(keys) else n
+
+    for pair in counts:
+        held.append(pair)
+        size += len(pair[0])
+        if size > limit:
+            held = [merged()]
+            size = len(held[0][0])
+            if most and size > most:
+                yield held.pop()
+                size = 0
+            limit = max(MERGED_KEYS, 2 * size)
+    if held:
+        yield merged()
+
+
+def frequent_keys(runs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], least: int) -> DataFrame:
+    """(key, n) of the 64-bit keys that occur at least `least` times in all runs.
+
+    Keys are hashes, so equal ranges of them hold about the same number. Each task sends its counts of one range as one row.
+    """
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
+
+    def send(batches):
+        for keys, n in _totals((np.unique(keys_of(ids), return_counts=True) for ids in _each_run(batches)), MERGED_KEYS):
+            cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+            sides = [[side[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for side in (keys, n)]
+            yield pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(side, pa.binary()) for side in sides)], ["part", "keys", "n"])
+
+    def add(batches):
+        pairs = ((np.frombuffer(k.as_buffer(), "<u8"), np.frombuffer(n.as_buffer(), "<i8")) for b in batches for k, n in zip(b.column("keys"), b.column("n")))
+        for keys, n in _totals(pairs):
+            kept = n >= least
+            yield pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array(n[kept])], ["key", "n"])
+
+    sent = runs.select("ids").mapInArrow(send, "part int, keys binary, n binary")
+    return sent.repartition(parts, "part").mapInArrow(add, "key long, n long")
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(24)
+    """Buckets are hashes without their last 24 bits."""
+    return hashes & ~np.uint64((1 << 24) - 1)
 
 
 def _promising(ids: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +156,7 @@ def _promising(ids: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray,
     at = np.flatnonzero(ids)
     hashes = ids[at]
     for length, bitmap in enumerate(filters, 1):
-        passed = may_hold(bitmap, _bucket(hashes))
+        passed = may_hold(bitmap, hashes if length == 1 else _bucket(hashes))
         at, hashes = at[passed], hashes[passed]
         both = np.flatnonzero(np.diff(at) == 1)
         at = at[both]
@@ -96,17 +176,14 @@ def _phrase_lists(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 def candidates(runs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Phrases of 2 to 5 word ids: all that occur `least` times, and few others."""
-    filters, heavy = [key_bitmap(words, F.shiftrightunsigned("id", 24), FILTER_WORDS)], []
+    filters, heavy = [key_bitmap(words, F.col("id"), FILTER_WORDS)], []
 
     for length in range(2, LONGEST + 1):
 
-        def buckets(batches, passed=tuple(filters)):
-            for ids in _each_run(batches):
-                found, n = np.unique(_bucket(_promising(ids, passed)[1]), return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["bucket", "n"])
+        def buckets(ids, passed=tuple(filters)):
+            return _bucket(_promising(ids, passed)[1])
 
-        counts = runs.select("ids").mapInArrow(buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-        heavy.append(stored(counts.where(F.col("n") >= least).select("bucket", F.lit(length).alias("length")), "buckets"))
+        heavy.append(stored(frequent_keys(runs, buckets, least).select(F.col("key").alias("bucket"), F.lit(length).alias("length")), "buckets"))
         filters.append(key_bitmap(heavy[-1], F.col("bucket"), FILTER_WORDS))
 
     def phrases(batches):
@@ -185,12 +262,13 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     long texts count whole; further columns are ignored; an empty table gives no rows.
     """
     runs = stored(word_runs(docs, text_col, lang_col), "word-runs")
-    counted = runs.select(F.inline("words")).groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
-    vocabulary = stored(counted, "words")
-    words = vocabulary.where(F.col("n") >= least)
-    totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = stored(count_phrases(runs, candidates(runs, words, least)).where(F.col("n") >= least), "phrases")
+    totals = stored(runs.select(F.explode("totals").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    with rows_per_batch(docs.sparkSession, RUNS_PER_BATCH):
+        frequent = stored(frequent_keys(runs, lambda ids: ids[ids > 0], least).withColumnRenamed("key", "id"), "words")
+        counts = stored(count_phrases(runs, candidates(runs, frequent, least)).where(F.col("n") >= least), "phrases")
     discard(runs)
+    names = spellings(docs, counts.select(F.explode("phrase").alias("id")).distinct(), text_col, lang_col)
+    words = stored(names.join(frequent, "id"), "words")
 
     longer = counts.where(F.size("phrase") > 2)
     inner = F.explode(F.expr("array(slice(phrase, 1, size(phrase) - 1), slice(phrase, 2, size(phrase) - 1))"))

@@ -17,7 +17,7 @@ from stepflow.llm.phrases import collocations
 from stepflow.llm.repeated_spans import without_repeated_spans
 from stepflow.llm.repetition import repetition_rules
 from stepflow.llm.scratch import new_folder, stored
-from stepflow.llm.token_alignment import DIGESTS, TokenizerPair, align_tokens, group_digests, link_statistics, linkable_pairs
+from stepflow.llm.token_alignment import TokenizerPair, describe_groups, link_statistics, linkable_pairs
 from stepflow.llm.token_files import read_token_files, write_token_files
 from stepflow.llm.tokens import tokenizer_file
 from stepflow.llm.toxicity import toxicity_scores, train_severity
@@ -90,9 +90,9 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in each document, and how usual its token pairs are."""
     a, b = Path(tokenizer_file("byte_bpe_50k.json")).read_text(), Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     pair = TokenizerPair(a, b)
-    aligned = stored(align_tokens(table(spark, folder, "documents"), a, b), "alignment")
-    measured = link_statistics(aligned, linkable_pairs(pair.a_bytes, pair.b_bytes), len(pair.b_bytes))
-    return measured.mapInArrow(group_digests, DIGESTS).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    pairs, n_b = linkable_pairs(pair.a_bytes, pair.b_bytes), len(pair.b_bytes)
+    described = stored(describe_groups(table(spark, folder, "documents"), a, b, pairs), "alignment")
+    return link_statistics(described, pairs, n_b)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,24 @@ lists them, so the counts of all links fit a small array.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from stepflow.llm.byte_bpe import ByteCodec
 from stepflow.llm.textarrays import slices
 
 TASK_BYTES = 500_000
+MOST_WORDS = 300_000
+
+_BLANKS = re.compile(r"\s\s")
+_WORDS = re.compile(r"(?<=\S)(?= (?s:.))")
 
-_ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 _loaded: dict[tuple[str, bytes], "TokenizerPair"] = {}
 
 
@@ -68,11 +74,9 @@ def byte_level_tokens(definition: str) -> list[bytes]:
     """Bytes of each id of a byte-level BPE tokenizer file, whose entries write every byte as one letter."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     value = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*plain}))}
-    parsed = json.loads(definition)
-    tokens = [b""] * (1 + max([*parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])]))
-    for token, number in parsed["model"]["vocab"].items():
-        tokens[number] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-    return tokens
+    vocabulary = json.loads(definition)["model"]["vocab"]
+    added = {token["content"] for token in json.loads(definition)["added_tokens"]}
+    return [bytes(map(value.get, token)) for token in sorted(vocabulary.keys() - added, key=vocabulary.get)]
 
 
 def piece_tokens(model) -> list[bytes]:
@@ -82,30 +86,37 @@ def piece_tokens(model) -> list[bytes]:
 
 
 class TokenizerPair:
-    """Side A: a byte-level BPE tokenizer file's content. Side B: a SentencePiece model's content."""
+    """Side A: a byte-level BPE tokenizer file's content. Side B: a SentencePiece model's content.
+
+    Ids of side A must follow the order of its merges, as they do in such files; they then are ranks.
+    """
 
     def __init__(self, a: str, b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_proto=b)
         self.a_bytes, self.b_bytes = byte_level_tokens(a), piece_tokens(self.b)
-        self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
-
-    def align(self, texts: list[str]) -> list[tuple]:
-        """(a_ids, b_ids, a_sizes, b_sizes) of each text; all are empty where the sides' bytes differ."""
-        spaced, rows = [" " + text for text in texts], []
-        found = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        for text, one, two in zip(spaced, found, self.b.encode(texts, num_threads=1)):
-            one, data = one.ids, text.encode()
-            if len(data) == 1 or b"".join(map(self.a_bytes.__getitem__, one)) != data or b"".join(map(self.b_bytes.__getitem__, two)) != data:
-                rows.append(((), (), (), ()))
-            else:
-                one, two = np.array(one, np.int32), np.array(two, np.int32)
-                rows.append((one, two, *group_sizes(self.a_sizes[one].cumsum().tolist(), self.b_sizes[two].cumsum().tolist())))
-        return rows
+        if any(b" " in token.lstrip(b" ") for token in self.b_bytes):
+            raise ValueError("the second tokenizer has tokens that go on across a space")
+        self.a = ByteCodec({token: k for k, token in enumerate(self.a_bytes)})
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+
+    def align(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Align words, each after a space: a_ids, b_ids, a_sizes, b_sizes, and each word's first place in
+        a_ids, b_ids and the sizes, with the total last. A word whose bytes side B changes has no tokens."""
+        one, two, ends, at, encode = [], [], [], 0, self.a.split.encode_ordinary
+        for word, ids in zip(words, self.b.encode(words, num_threads=1)):
+            data = b" " + word.encode()
+            if b"".join([self.b_bytes[k] for k in ids]) == data:
+                one += encode(" " + word) if len(word) < 100 else np.frombuffer(self.a.encode(" " + word), "<u4").tolist()
+                two += ids
+                at += len(data)
+            ends.append(at)
+        one, two = np.array(one, "<i4"), np.array(two, "<i4")
+        a_ends, b_ends = np.cumsum(self.a_sizes[one]), np.cumsum(self.b_sizes[two])
+        left, right = (np.array(side, "<i4") for side in group_sizes(a_ends.tolist(), b_ends.tolist()))
+        groups = a_ends[np.cumsum(left) - 1]
+        return one, two, left, right, *(np.searchsorted(of, [0, *ends], "right") for of in (a_ends, b_ends, groups))
 
 
 def tokenizer_pair(a: str, b: bytes) -> TokenizerPair:
@@ -116,29 +127,63 @@ def tokenizer_pair(a: str, b: bytes) -> TokenizerPair:
     return _loaded[a, b]
 
 
+def text_words(text: str | None) -> list[str]:
+    """Cut a text (with a space put before it) before spaces that follow other text, and drop these spaces.
+
+    No token of either side goes on across such a space, so words can be aligned apart from each other.
+    """
+    if not text:
+        return []
+    if _BLANKS.search(text) or text[0] == " " or text[-1] == " ":
+        first, *rest = _WORDS.split(text)
+        return [first, *(word[1:] for word in rest)]
+    return text.split(" ")
+
+
+def _aligned_texts(batches, a: str, b: bytes, values: Callable[..., list]):
+    """(doc_ids, for each text its words' values) of slices of texts; the list of a text that has no tokens is empty.
+
+    Words repeat, so a bounded table keeps the values of those met so far. The new words of a slice are
+    aligned together, and values makes a list from what `TokenizerPair.align` returns.
+    """
+    pair, known = tokenizer_pair(a, b), {}
+    for batch in slices(batches, limit=TASK_BYTES):
+        texts = [text_words(text) for text in batch.column("text").to_pylist()]
+        if len(known) > MOST_WORDS:
+            known = {}
+        new = [*{word for words in texts for word in words if word not in known}]
+        if new:
+            aligned = pair.align(new)
+            empty = np.diff(aligned[4]) == 0
+            known.update(zip(new, (None if gone else value for gone, value in zip(empty.tolist(), values(*aligned)))))
+        found = [[known[word] for word in words] for words in texts]
+        yield batch.column("doc_id"), [[] if None in row else row for row in found]
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
 def align_tokens(docs: DataFrame, a: str, b: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: the ids of both tokenizers and the numbers of tokens in each group, in order.
+    """Per row: a_ids and b_ids, the ids of both tokenizers, and a_sizes and b_sizes, the tokens of each group.
 
-    a is the content of a byte-level BPE tokenizer's JSON file, b that of a SentencePiece model, which puts
-    a space before the text; a gets the same space. Names of special tokens inside texts are plain text.
-    NULL and empty texts, and those that one tokenizer changes (its bytes differ from the text's), have
-    empty arrays. Very long texts are aligned whole. Rows that repeat an id or have none are treated like any other,
-    further columns are ignored, and an empty table gives no rows.
+    All four are sequences of little-endian 32-bit integers. a is the content of a byte-level BPE tokenizer's
+    JSON file, b that of a SentencePiece model, which puts a space before the text; a gets the same space.
+    Names of special tokens inside texts are plain text. NULL and empty texts, and those whose bytes
+    the second tokenizer changes, have empty sequences. Very long texts are aligned whole. Rows that repeat an
+    id or have none are treated like any other, further columns are ignored, and an empty table gives no rows.
     """
 
+    def values(one, two, left, right, *firsts):
+        cuts = zip((one, two, left, right), (firsts[0], firsts[1], firsts[2], firsts[2]))
+        return [*zip(*([part[x:y].tobytes() for x, y in zip(first.tolist(), first[1:].tolist())] for part, first in cuts))]
+
     def align(batches):
-        pair = tokenizer_pair(a, b)
-        for batch in slices(batches, limit=TASK_BYTES):
-            columns = zip(*pair.align([text or "" for text in batch.column("text").to_pylist()]))
-            lists = []
-            for rows in columns:
-                ends = np.cumsum([0, *map(len, rows)])
-                values = np.concatenate([np.asarray(row, np.int32) for row in rows])
-                lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)))
-            yield pa.record_batch([batch.column("doc_id"), *lists], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+        for ids, texts in _aligned_texts(batches, a, b, values):
+            columns = [pa.array([b"".join([word[k] for word in words]) for words in texts], pa.binary()) for k in range(4)]
+            yield pa.record_batch([ids, *columns], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(align, _ALIGNED)
+    return _texts(docs, id_col, text_col).mapInArrow(align, "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary")
 
 
 def linkable_pairs(a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
@@ -152,69 +197,69 @@ def linkable_pairs(a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
     return np.unique(np.array(keys, np.int64))
 
 
-def _links(batch: pa.RecordBatch, pairs: np.ndarray, n_b: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place in pairs of every link of a batch, index of each row's first link, with the total last)."""
-    last = []
-    for side in ("a", "b"):
-        sizes, ids = batch.column(f"{side}_sizes"), batch.column(f"{side}_ids")
-        last.append(ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1].astype(np.int64))
-    ends = np.append(0, np.cumsum(batch.column("a_sizes").value_lengths().to_numpy(), dtype=np.int64))
-    return np.searchsorted(pairs, last[0] * n_b + last[1]), ends
+def describe_groups(docs: DataFrame, a: str, b: bytes, pairs: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What `align_tokens` finds in each row, in short: doc_id, n_a, n_b, n_groups, groups_sha256, links.
 
+    links has the place in pairs of the last tokens of every group (little-endian 32-bit integers), and
+    groups_sha256 is a checksum of the groups, written `a1,a2|b1;a3|b2,b3` (empty where there are none).
+    """
 
-def count_links(aligned: DataFrame, pairs: np.ndarray, n_b: int) -> np.ndarray:
+    def values(one, two, left, right, *firsts):
+        sides = []
+        for ids, sizes in ((one, left), (two, right)):
+            names, ends = [*map(str, ids.tolist())], np.cumsum(sizes).tolist()
+            sides.append([names[end - 1] if size == 1 else ",".join(names[end - size : end]) for end, size in zip(ends, sizes.tolist())])
+        groups = [x + "|" + y for x, y in zip(*sides)]
+        keys = one[np.cumsum(left) - 1].astype(np.int64) * len(tokenizer_pair(a, b).b_bytes) + two[np.cumsum(right) - 1]
+        links, cuts = np.searchsorted(pairs, keys).astype("<i4").tobytes(), firsts[2].tolist()
+        sizes = zip(*(np.diff(first).tolist() for first in firsts))
+        return [(*n, ";".join(groups[x:y]), links[4 * x : 4 * y]) for n, x, y in zip(sizes, cuts, cuts[1:])]
+
+    def describe(batches):
+        for ids, texts in _aligned_texts(batches, a, b, values):
+            rows = []
+            for words in texts:
+                n_a, n_b, n_groups, groups, links = zip(*words) if words else ((),) * 5
+                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if words else ""
+                rows.append((sum(n_a), sum(n_b), sum(n_groups), digest, b"".join(links)))
+            yield pa.record_batch([ids, *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))], names)
+
+    names, kinds = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"], [*[pa.int64()] * 3, pa.string(), pa.binary()]
+    return _texts(docs, id_col, text_col).mapInArrow(describe, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
+
+
+def count_links(described: DataFrame, pairs: np.ndarray) -> np.ndarray:
     """How many links of the corpus each of the linkable pairs has; at most one row a pair reaches the driver."""
 
     def count(batches):
         total = np.zeros(len(pairs), np.int64)
         for batch in batches:
-            total += np.bincount(_links(batch, pairs, n_b)[0], minlength=len(pairs))
+            links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i4")
+            total += np.bincount(links, minlength=len(pairs))
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
-    found = aligned.drop("doc_id").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = described.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(pairs), np.int64)
     counts[found["pair"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-def link_statistics(aligned: DataFrame, pairs: np.ndarray, n_b: int) -> DataFrame:
-    """aligned with n_links, n_best (links whose count is the highest of their B id) and count_sum of each row."""
-    counts = count_links(aligned, pairs, n_b)
+def link_statistics(described: DataFrame, pairs: np.ndarray, n_b: int) -> DataFrame:
+    """Replace links by n_links, n_best (links whose count is the highest of their B id) and count_sum."""
+    counts = count_links(described, pairs)
     highest = np.zeros(n_b, np.int64)
     np.maximum.at(highest, pairs % n_b, counts)
     best = counts == highest[pairs % n_b]
 
     def measure(batches):
         for batch in batches:
-            links, ends = _links(batch, pairs, n_b)
-            sums = [np.append(0, np.cumsum(values[links], dtype=np.int64))[ends] for values in (best, counts)]
-            new = [pa.array(np.diff(values)) for values in (ends, *sums)]
-            yield pa.record_batch([*batch.columns, *new], [*batch.schema.names, "n_links", "n_best", "count_sum"])
-
-    return aligned.mapInArrow(measure, _ALIGNED + ", n_links long, n_best long, count_sum long")
-
-
-def group_digests(batches):
-    """Replace the arrays by n_a, n_b, n_groups and a checksum of the groups, written `a1,a2|b1;a3|b2,b3`."""
-    import hashlib
-
-    def texts(ids, sizes):
-        if len(ids) == len(sizes):
-            return map(str, ids)
-        ids, ends = [*map(str, ids)], np.cumsum(sizes).tolist()
-        return [ids[end - 1] if size == 1 else ",".join(ids[end - size : end]) for end, size in zip(ends, sizes)]
-
-    for batch in batches:
-        rows = []
-        for one, two, left, right in zip(*(batch.column(c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))):
-            one, two, left, right = (x.values.to_numpy().tolist() for x in (one, two, left, right))
-            groups = ";".join([x + "|" + y for x, y in zip(texts(one, left), texts(two, right))])
-            rows.append((len(one), len(two), len(left), hashlib.sha256(groups.encode()).hexdigest() if one else ""))
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        new = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)] if rows else [pa.array([], kind) for kind in types]
-        kept = [batch.column(c) for c in ("doc_id", "n_links", "n_best", "count_sum")]
-        yield pa.record_batch([*kept, *new], ["doc_id", "n_links", "n_best", "count_sum", "n_a", "n_b", "n_groups", "groups_sha256"])
+            rows = [np.frombuffer(links.as_buffer(), "<i4") for links in batch.column("links")]
+            new = [[len(links) for links in rows], [np.count_nonzero(best[links]) for links in rows], [int(counts[links].sum()) for links in rows]]
+            yield pa.record_batch([*kept(batch), *(pa.array(column, pa.int64()) for column in new)], names)
 
+    def kept(batch):
+        return [batch.column(name) for name in names[:-3]]
 
-DIGESTS = "doc_id long, n_links long, n_best long, count_sum long, n_a long, n_b long, n_groups long, groups_sha256 string"
+    names = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum"]
+    return described.mapInArrow(measure, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, n_best long, count_sum long")

@@ -7,12 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from stepflow.llm.byte_bpe import ByteCodec, decode_texts, encode_texts
-from stepflow.llm.token_alignment import DIGESTS, TokenizerPair, align_tokens, group_digests, group_sizes, link_statistics, linkable_pairs
+from stepflow.llm.byte_bpe import ByteCodec, decode_texts, encode_texts, rank_table
+from stepflow.llm.token_alignment import TokenizerPair, align_tokens, describe_groups, group_sizes, link_statistics, linkable_pairs
 from stepflow.llm.tokens import tokenizer_file
 
-TEXTS = [None, "", " ", " \n\t", "one", "é漢字   x", "<|endoftext|> <s> a", "It's 1234 o'clock...  and\n\nnot late", "word " * 3000, "x" * 5000, "It's 1234"]
+TEXTS = [None, "", " ", " \n\t", "one", "é漢字   x", "<|endoftext|> <s> a", "It's 1234 o'clock...  and\n\nnot late", "word " * 3000, "x" * 5000, "It's 1234", "a \t \t b", " a b ", "a\n b\n\n c", "a \xa0 \xa0 b"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def ranks():
 
 
 def test_parts_of_a_text_give_the_ids_of_the_whole(ranks):
-    codec, draw = ByteCodec(ranks), random.Random(1)
+    codec, draw = ByteCodec(rank_table(ranks)), random.Random(1)
     mixed = ["".join(draw.choices(" \n\t \x1c a1.'st漢é́_½", k=draw.randint(1, 60))) for _ in range(3_000)]
     for text in [*mixed, " " * 3000 + "a", "a" + "\n" * 3000, "b" + " " * 2000 + "\n x"]:
         assert codec.encode(text, 3) == np.array(codec.split.encode_ordinary(text), "<u4").tobytes()
@@ -47,8 +48,10 @@ def test_group_sizes_equal_the_common_ends():
 def test_alignment_and_its_statistics(documents):
     a, b = Path(tokenizer_file("byte_bpe_50k.json")).read_text(), Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     pair, links, groups = TokenizerPair(a, b), [], []
+    whole = Tokenizer.from_str(a)
+    whole.encode_special_tokens = True
     for text in TEXTS:
-        one = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+        one = whole.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         two = pair.b.encode(text) if text else []
         ends = [np.cumsum([0, *(len(t[k]) for k in ids)]).tolist() for ids, t in ((one, pair.a_bytes), (two, pair.b_bytes))]
         same = b"".join(pair.a_bytes[k] for k in one) == b"".join(pair.b_bytes[k] for k in two)
@@ -59,9 +62,11 @@ def test_alignment_and_its_statistics(documents):
     counts = Counter(link for own in links for link in own)
     best = {b_id: max(n for (_, other), n in counts.items() if other == b_id) for _, b_id in counts}
 
-    aligned = align_tokens(documents(*TEXTS), a, b)
-    rows = link_statistics(aligned, linkable_pairs(pair.a_bytes, pair.b_bytes), len(pair.b_bytes)).mapInArrow(group_digests, DIGESTS)
+    pairs, n_b = linkable_pairs(pair.a_bytes, pair.b_bytes), len(pair.b_bytes)
+    rows = link_statistics(describe_groups(documents(*TEXTS), a, b, pairs), pairs, n_b)
     rows = {r.doc_id: r for r in rows.collect()}
+    aligned = {r.doc_id: np.frombuffer(r.a_ids, "<i4").tolist() for r in align_tokens(documents(*TEXTS), a, b).collect()}
+    assert all(aligned[k] == whole.encode(" " + text, add_special_tokens=False).ids for k, text in enumerate(TEXTS) if aligned[k])
     for k, own in enumerate(links):
         row = rows[k]
         assert (row.n_groups, row.n_links, row.count_sum) == (len(own), len(own), sum(counts[link] for link in own))
