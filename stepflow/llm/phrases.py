@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stepflow.llm.double_array import DoubleArrayTrie
 from stepflow.llm.keyfilter import key_bitmap, may_hold
@@ -122,41 +122,53 @@ def _totals(counts: Iterable[tuple[np.ndarray, np.ndarray]], most: int | None =
         yield merged()
 
 
-def frequent_keys(runs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], least: int) -> DataFrame:
-    """(key, n) of the 64-bit keys that occur at least `least` times in all runs.
+def _ranges(spark: SparkSession) -> int:
+    """Hashes are summed in 2**n equal ranges, at least one for each shuffle partition; this is n."""
+    return (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
-    Keys are hashes, so equal ranges of them hold about the same number. Each task sends its counts of one range as one row.
+
+def _bucket(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The first 32 bits of hashes inside their range."""
+    return hashes & ~np.uint64((1 << (32 - ranges)) - 1)
+
+
+def frequent_keys(runs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], least: int, buckets: bool = False) -> DataFrame:
+    """(key, n) of the 64-bit hashes, or their buckets, that occur at least `least` times in all runs.
+
+    Each task sends its counts of one range of hashes as one row.
     """
-    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
+    ranges = _ranges(runs.sparkSession)
+    edges = np.arange(1, 1 << ranges, dtype=np.uint64) << np.uint64(64 - ranges)
+    kind, low = ("<u4", 32 - ranges) if buckets else ("<u8", 0)
 
     def send(batches):
         for keys, n in _totals((np.unique(keys_of(ids), return_counts=True) for ids in _each_run(batches)), MERGED_KEYS):
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-            sides = [[side[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for side in (keys, n)]
-            yield pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(side, pa.binary()) for side in sides)], ["part", "keys", "n"])
+            sides = [[side[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for side in ((keys >> np.uint64(low)).astype(kind), n)]
+            yield pa.record_batch([pa.array(np.arange(1 << ranges)), *(pa.array(side, pa.binary()) for side in sides)], ["part", "keys", "n"])
 
     def add(batches):
-        pairs = ((np.frombuffer(k.as_buffer(), "<u8"), np.frombuffer(n.as_buffer(), "<i8")) for b in batches for k, n in zip(b.column("keys"), b.column("n")))
-        for keys, n in _totals(pairs):
+        def pairs():
+            for batch in batches:
+                for part, keys, n in zip(*(batch.column(c) for c in ("part", "keys", "n"))):
+                    keys = np.frombuffer(keys.as_buffer(), kind).astype(np.uint64) << np.uint64(low)
+                    first = np.uint64(part.as_py() << (64 - ranges)) if buckets and ranges else np.uint64(0)
+                    yield keys | first, np.frombuffer(n.as_buffer(), "<i8")
+
+        for keys, n in _totals(pairs()):
             kept = n >= least
             yield pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array(n[kept])], ["key", "n"])
 
-    sent = runs.select("ids").mapInArrow(send, "part int, keys binary, n binary")
-    return sent.repartition(parts, "part").mapInArrow(add, "key long, n long")
+    sent = runs.select("ids").mapInArrow(send, "part long, keys binary, n binary")
+    return sent.repartition(1 << ranges, "part").mapInArrow(add, "key long, n long")
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    """Buckets are hashes without their last 24 bits."""
-    return hashes & ~np.uint64((1 << 24) - 1)
-
-
-def _promising(ids: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _promising(ids: np.ndarray, filters: list[np.ndarray], ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """(first position, hash) of the sequences, one word longer than the last filter's, of which both parts pass it."""
     at = np.flatnonzero(ids)
     hashes = ids[at]
     for length, bitmap in enumerate(filters, 1):
-        passed = may_hold(bitmap, hashes if length == 1 else _bucket(hashes))
+        passed = may_hold(bitmap, hashes if length == 1 else _bucket(hashes, ranges))
         at, hashes = at[passed], hashes[passed]
         both = np.flatnonzero(np.diff(at) == 1)
         at = at[both]
@@ -176,24 +188,24 @@ def _phrase_lists(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 def candidates(runs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Phrases of 2 to 5 word ids: all that occur `least` times, and few others."""
-    filters, heavy = [key_bitmap(words, F.col("id"), FILTER_WORDS)], []
+    filters, heavy, ranges = [key_bitmap(words, F.col("id"), FILTER_WORDS)], [], _ranges(runs.sparkSession)
 
     for length in range(2, LONGEST + 1):
 
         def buckets(ids, passed=tuple(filters)):
-            return _bucket(_promising(ids, passed)[1])
+            return _bucket(_promising(ids, passed, ranges)[1], ranges)
 
-        heavy.append(stored(frequent_keys(runs, buckets, least).select(F.col("key").alias("bucket"), F.lit(length).alias("length")), "buckets"))
+        heavy.append(stored(frequent_keys(runs, buckets, least, True).select(F.col("key").alias("bucket"), F.lit(length).alias("length")), "buckets"))
         filters.append(key_bitmap(heavy[-1], F.col("bucket"), FILTER_WORDS))
 
     def phrases(batches):
         for ids in _each_run(batches):
             for length in range(2, LONGEST + 1):
-                at, hashes = _promising(ids, filters[: length - 1])
-                passed = may_hold(filters[length - 1], _bucket(hashes))
+                at, hashes = _promising(ids, filters[: length - 1], ranges)
+                passed = may_hold(filters[length - 1], _bucket(hashes, ranges))
                 hashes, first = np.unique(hashes[passed], return_index=True)
                 members = ids[at[passed][first][:, None] + np.arange(length)].ravel()
-                columns = [pa.array(_bucket(hashes).view(np.int64)), _phrase_lists(members, np.full(len(first), length))]
+                columns = [pa.array(_bucket(hashes, ranges).view(np.int64)), _phrase_lists(members, np.full(len(first), length))]
                 yield pa.record_batch(columns, ["bucket", "phrase"])
 
     found = runs.select("ids").mapInArrow(phrases, "bucket long, phrase array<long>").distinct()
@@ -209,8 +221,7 @@ def count_phrases(runs: DataFrame, phrases: DataFrame) -> DataFrame:
 
     The phrases are dealt to tries of about TRIE_PHRASES. One trie at a time is built and sent to all tasks.
     """
-    tries = max(1, -(-phrases.count() // TRIE_PHRASES))
-    results = []
+    tries, parts, results = max(1, -(-phrases.count() // TRIE_PHRASES)), 1 << _ranges(runs.sparkSession), []
     for k in range(tries):
         part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == k).toArrow()["phrase"].combine_chunks()
         lengths = part.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -219,17 +230,25 @@ def count_phrases(runs: DataFrame, phrases: DataFrame) -> DataFrame:
         rows[np.arange(LONGEST) < lengths[:, None]] = numbers
         trie = DoubleArrayTrie(rows)
 
-        def count(batches, symbols=symbols, rows=rows, trie=trie):
-            total = np.zeros(len(rows), np.int64)
-            for ids in _each_run(batches) if len(rows) else ():
+        def count(batches, symbols=symbols, trie=trie):
+            total = np.zeros(trie.n_rows, np.int64)
+            for ids in _each_run(batches) if trie.n_rows else ():
                 place = np.minimum(np.searchsorted(symbols, ids), len(symbols) - 1)
                 total += trie.occurrences(np.where(symbols[place] == ids, place, -1).astype(np.int32))
-            used = np.flatnonzero(total)
-            words = rows[used]
-            yield pa.record_batch([_phrase_lists(symbols[words[words >= 0]], (words >= 0).sum(1)), pa.array(total[used])], ["phrase", "n"])
-
-        sums = runs.select("ids").mapInArrow(count, "phrase array<long>, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-        results.append(stored(sums, "phrase-counts"))
+            shares = [share.tobytes() for share in np.array_split(total, parts)]
+            yield pa.record_batch([pa.array(np.arange(parts)), pa.array(shares, pa.binary())], ["part", "n"])
+
+        def add(batches, symbols=symbols, rows=rows):
+            sums = {}
+            for batch in batches:
+                for part, n in zip(batch.column("part").to_pylist(), batch.column("n")):
+                    sums[part] = sums.get(part, 0) + np.frombuffer(n.as_buffer(), "<i8")
+            for part, n in sums.items():
+                words = np.array_split(rows, parts)[part]
+                yield pa.record_batch([_phrase_lists(symbols[words[words >= 0]], (words >= 0).sum(1)), pa.array(n)], ["phrase", "n"])
+
+        shares = runs.select("ids").mapInArrow(count, "part long, n binary").repartition(parts, "part")
+        results.append(stored(shares.mapInArrow(add, "phrase array<long>, n long"), "phrase-counts"))
     counts = results[0]
     for more in results[1:]:
         counts = counts.union(more)
