@@ -19,9 +19,13 @@ from stepflow.operators import intake as I
 from stepflow.operators.timeline import intervals_to_deltas, net_deltas, pivot_categories
 from stepflow.plans import balance as BAL
 from stepflow.plans import derived as D
+from stepflow.plans import hindsight as H
+from stepflow.plans import overload as O
 from stepflow.plans import quality as Q
 from stepflow.plans import rates as R
+from stepflow.plans import reconciliation as REC
 from stepflow.plans import reports as REP
+from stepflow.plans import versions as V
 from stepflow.sources import events as E
 from stepflow.sources.tables import create_namespace, materialize_table, preview_table
 
@@ -353,3 +357,28 @@ def amounts_from_rates_table(spark, folder):
     name = f"{new_run_namespace(spark)}.{D.RATES_TABLE}"
     materialize_table(R.fluid_rates(timeline_events(spark, folder)), name)
     return D.amounts_from_rates_table(spark, name)
+
+
+def compare_rate_tables(spark, folder):
+    """Store the rate timeline as charted and with converted units, then report where the stored tables disagree."""
+    namespace, events = new_run_namespace(spark), timeline_events(spark, folder)
+    charted = materialize_table(R.fluid_rates(events), f"{namespace}.rates_as_charted")
+    converted = materialize_table(R.fluid_rates_unit_normalized(events), f"{namespace}.rates_unit_normalized")
+    return V.compare_rate_tables(charted, converted)
+
+
+def balance_known_at_day_end(spark, folder):
+    return H.balance_known_at_day_end(all_events(spark, folder), outputs(spark, folder))
+
+
+def fluid_overload(spark, folder):
+    rates = R.fluid_rates(timeline_events(spark, folder))
+    return O.fluid_overload(rates, outputs(spark, folder), stays(spark, folder), all_events(spark, folder))
+
+
+def cohort_balance_by_icu_day(spark, folder):
+    return O.cohort_balance_by_icu_day(R.fluid_rates(timeline_events(spark, folder)), outputs(spark, folder), stays(spark, folder))
+
+
+def charted_volume_reconciliation(spark, folder):
+    return REC.charted_volume_reconciliation(timeline_events(spark, folder))

@@ -10,9 +10,12 @@ from oracle import assert_same_rows, duckdb_result
 from stepflow import jobs
 from stepflow.operators import intake as I
 from stepflow.plans import balance as B
+from stepflow.plans import overload as O
 from stepflow.plans import quality as Q
 from stepflow.plans import rates as R
+from stepflow.plans import reconciliation as REC
 from stepflow.plans import reports as P
+from stepflow.plans import versions as V
 
 CASES = {
     "scan_input_events": (jobs.scan_input_events, Q.SCAN_INPUT_EVENTS_SQL),
@@ -61,6 +64,10 @@ CASES = {
     "net_balance_timeline": (jobs.net_balance_timeline, B.NET_BALANCE_TIMELINE_SQL),
     "output_rate_timeline": (jobs.output_rate_timeline, B.OUTPUT_RATE_TIMELINE_SQL),
     "weight_based_rate_timeline": (jobs.weight_based_rate_timeline, P.WEIGHT_BASED_RATES_SQL),
+    "compare_rate_tables": (jobs.compare_rate_tables, V.COMPARE_RATE_TABLES_SQL),
+    "fluid_overload": (jobs.fluid_overload, O.FLUID_OVERLOAD_SQL),
+    "cohort_balance_by_icu_day": (jobs.cohort_balance_by_icu_day, O.COHORT_BALANCE_SQL),
+    "charted_volume_reconciliation": (jobs.charted_volume_reconciliation, REC.CHARTED_VOLUME_RECONCILIATION_SQL),
 }
 
 
