@@ -364,7 +364,7 @@ def compare_rate_tables(spark, folder):
     namespace, events = new_run_namespace(spark), timeline_events(spark, folder)
     charted = materialize_table(R.fluid_rates(events), f"{namespace}.rates_as_charted")
     converted = materialize_table(R.fluid_rates_unit_normalized(events), f"{namespace}.rates_unit_normalized")
-    return V.compare_rate_tables(charted, converted)
+    return V.disagreements(materialize_table(V.rate_differences(charted, converted), f"{namespace}.rate_differences"))
 
 
 def balance_known_at_day_end(spark, folder):

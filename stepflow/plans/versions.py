@@ -32,21 +32,27 @@ def _changes(rates: DataFrame, side: str) -> DataFrame:
     )
 
 
-def compare_rate_tables(a: DataFrame, b: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
-    """Every longest period in which two rate timelines disagree, with the volume each gives in it.
+def rate_differences(a: DataFrame, b: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
+    """Both timelines in one: at each instant of either, a's category rates minus b's, and both total rates.
 
-    Both tables are step functions per series, 0 where they have no row; rows
+    The tables are step functions per series, 0 where they have no row; rows
     without bounds don't count. Their changes are merged into one sweep, so the
-    tables are never joined on time. A second scan labels each disagreeing
-    stretch with the last instant at which the tables agreed.
+    tables are never joined on time.
     """
     names = [*CATEGORIES, "_a", "_b"]
     merged = _changes(a, "a").union(_changes(b, "b")).withColumn(CHUNK, time_chunk(F.col("_t"), chunk_minutes))
     netted = merged.groupBy(SERIES, CHUNK, "_t").agg(*[F.sum(c).alias(c) for c in names])
-    swept = running_aggregate(netted, order="_t", measures={c: (c, "sum") for c in names}, next_order="_next")
+    return running_aggregate(netted, order="_t", measures={c: (c, "sum") for c in names}, next_order="_next")
+
 
+def disagreements(differences: DataFrame) -> DataFrame:
+    """Every longest period in which two rate timelines disagree, with the volume each gives in it.
+
+    ``differences`` comes from :func:`rate_differences`. It is read twice, so store it
+    first. Each stretch is labelled with the last instant at which the tables agreed.
+    """
     differs = F.greatest(*[F.abs(F.col(c)) for c in CATEGORIES]) > TOLERANCE
-    marked = swept.withColumns({"_differs": differs, "_agreed_at": F.when(~differs, F.col("_t"))})
+    marked = differences.withColumns({"_differs": differs, "_agreed_at": F.when(~differs, F.col("_t"))})
     labelled = running_aggregate(marked, order="_t", measures={"_run": ("_agreed_at", "max")})
 
     hours = minutes_between(F.col("_t"), F.col("_next")) / F.lit(60)
