@@ -16,6 +16,7 @@ END_ID = 2
 MOST_PIECES = 1_000_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
+_INSIDE_BLANKS = re.compile(r"\s \s")
 _loaded: dict[str, "TextEncoder"] = {}
 
 
@@ -52,7 +53,7 @@ class _Pieces(dict):
         head, line, tail = piece.partition("\n")
         if head and tail and not head[-1].isspace() and not tail[0].isspace():
             ids = self[head] + self.bare[line] + self.bare[tail]
-        elif piece[-1:] in (",", ".") and piece[:-1].isalpha():
+        elif piece[-1:] in (",", ".") and piece[:-1].isalpha() and (not self.normalize or self.normalize(piece[:-1]).isalpha()):
             ids = self[piece[:-1]] + self.bare[piece[-1]]
         else:
             ids = self.whole(self.before + piece)
@@ -63,7 +64,9 @@ class _Pieces(dict):
         """Letters only are never split further, so they go straight to the merge table."""
         if self.normalize:
             plain = piece.lower() if self.lowers and piece.isascii() else self.normalize(piece)
-            if plain != piece and plain.isalpha():
+            if not plain.isalpha():  # some letters become a letter and a mark, between which the tokenizer splits
+                return self.whole(self.before + piece)
+            if plain != piece:
                 return self[plain]
             piece = plain
         if not piece.isascii():
@@ -96,7 +99,7 @@ class TextEncoder:
         for table in (self.bare, self.spaced):
             if len(table) > MOST_PIECES:
                 table.clear()
-        if "  " in text or text[-1] == " ":
+        if "  " in text or text[-1] == " " or _INSIDE_BLANKS.search(text):
             return b"".join(map(self.bare.whole, _CUT.split(text)))
         first, *rest = text.split(" ")
         return (self.bare[first] if first else b"") + b"".join(itemgetter(*rest, "")(self.spaced)[:-1] if rest else ())

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stepflow.llm.byte_bpe import ByteCodec, decode_texts, encode_texts, rank_table
 from stepflow.llm.token_alignment import TokenizerPair, align_tokens, describe_groups, group_sizes, link_statistics, linkable_pairs
-from stepflow.llm.tokens import tokenizer_file
+from stepflow.llm.tokens import encoder, tokenizer_file
 
 TEXTS = [None, "", " ", " \n\t", "one", "é漢字   x", "<|endoftext|> <s> a", "It's 1234 o'clock...  and\n\nnot late", "word " * 3000, "x" * 5000, "It's 1234", "a \t \t b", " a b ", "a\n b\n\n c", "a \xa0 \xa0 b"]
 
@@ -74,3 +75,14 @@ def test_alignment_and_its_statistics(documents):
         assert row.groups_sha256 == (hashlib.sha256(groups[k].encode()).hexdigest() if own else "")
     assert rows[8].n_a > 3000 and rows[0].n_a == 0
     assert align_tokens(documents("a").limit(0), a, b).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_give_the_ids_of_whole_texts_for_all_letters_and_blanks(name):
+    definition, draw = Path(tokenizer_file(name)).read_text(), random.Random(4)
+    whole, encode = Tokenizer.from_str(definition), encoder(definition).encode
+    texts = [f"{c} x{c}{c.upper()}y" for c in map(chr, range(128, sys.maxunicode)) if c.isalpha() and not "\u3400" < c < "\ud7a4" and c < "\U00020000"]
+    letters = [*" \t\n\xa0\u2003ab1.,'\u0301", " ", " ", "\u0130", "\ufb2a", "\u0958", "ss", "'s"]
+    texts += ["".join(draw.choices(letters, k=draw.randint(1, 14))) for _ in range(20_000)]
+    wrong = [t for t in texts if np.frombuffer(encode(t), "<u4").tolist() != whole.encode(t, add_special_tokens=False).ids]
+    assert wrong == []
