@@ -83,7 +83,8 @@ def word_runs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
 
 def spellings(docs: DataFrame, ids: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(id, lang, word) of the given word ids."""
-    wanted = key_bitmap(ids, F.col("id"), FILTER_WORDS)
+    ids = stored(ids, "word-ids")
+    wanted = _filter(ids, "id")
 
     def spelled(batches):
         for batch in slices(batches, limit=ROW_BYTES):
@@ -186,9 +187,14 @@ def _phrase_lists(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(words.view(np.int64)))
 
 
+def _filter(keys: DataFrame, name: str) -> np.ndarray:
+    """A bitmap with 64 to 128 bits for each key, but never more than FILTER_WORDS * 64 in all."""
+    return key_bitmap(keys, F.col(name), min(FILTER_WORDS, 1 << max(10, keys.count().bit_length())))
+
+
 def candidates(runs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Phrases of 2 to 5 word ids: all that occur `least` times, and few others."""
-    filters, heavy, ranges = [key_bitmap(words, F.col("id"), FILTER_WORDS)], [], _ranges(runs.sparkSession)
+    filters, heavy, ranges = [_filter(words, "id")], [], _ranges(runs.sparkSession)
 
     for length in range(2, LONGEST + 1):
 
@@ -196,7 +202,7 @@ def candidates(runs: DataFrame, words: DataFrame, least: int) -> DataFrame:
             return _bucket(_promising(ids, passed, ranges)[1], ranges)
 
         heavy.append(stored(frequent_keys(runs, buckets, least, True).select(F.col("key").alias("bucket"), F.lit(length).alias("length")), "buckets"))
-        filters.append(key_bitmap(heavy[-1], F.col("bucket"), FILTER_WORDS))
+        filters.append(_filter(heavy[-1], "bucket"))
 
     def phrases(batches):
         for ids in _each_run(batches):

@@ -53,7 +53,7 @@ class _Pieces(dict):
         head, line, tail = piece.partition("\n")
         if head and tail and not head[-1].isspace() and not tail[0].isspace():
             ids = self[head] + self.bare[line] + self.bare[tail]
-        elif piece[-1:] in (",", ".") and piece[:-1].isalpha() and (not self.normalize or self.normalize(piece[:-1]).isalpha()):
+        elif piece[-1:] in (",", ".") and piece[:-1].isalpha() and (piece.isascii() or not self.normalize or self.normalize(piece[:-1]).isalpha()):
             ids = self[piece[:-1]] + self.bare[piece[-1]]
         else:
             ids = self.whole(self.before + piece)
