@@ -64,9 +64,10 @@ def _texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 
 def word_runs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Runs of word ids (unsigned 64-bit integers, with a 0 between pieces that phrases cannot cross).
+    """Runs of word ids, with a 0 between pieces that phrases cannot cross.
 
-    totals has the number of words of each language in the run.
+    ids has each id of the run once (unsigned 64-bit integers), and places has the run as places in ids (16
+    bits wide, or 32 if there are more ids than that). totals has the number of words of each language in the run.
     """
 
     def runs(batches):
@@ -75,10 +76,11 @@ def word_runs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
             totals = Counter()
             for lang, n in zip(words.langs, np.bincount(words.text, minlength=batch.num_rows).tolist()):
                 totals[lang] += n
-            run = np.insert(words.ids, words.cuts, 0).tobytes()
-            yield pa.record_batch([pa.array([run], pa.binary()), pa.array([[*totals.items()]], pa.map_(pa.string(), pa.int64()))], ["ids", "totals"])
+            ids, places = np.unique(np.insert(words.ids, words.cuts, 0), return_inverse=True)
+            sides = [pa.array([side.tobytes()], pa.binary()) for side in (ids, places.astype("<u2" if len(ids) <= 1 << 16 else "<u4"))]
+            yield pa.record_batch([*sides, pa.array([[*totals.items()]], pa.map_(pa.string(), pa.int64()))], ["ids", "places", "totals"])
 
-    return _texts(docs, text_col, lang_col).mapInArrow(runs, "ids binary, totals map<string, long>")
+    return _texts(docs, text_col, lang_col).mapInArrow(runs, "ids binary, places binary, totals map<string, long>")
 
 
 def spellings(docs: DataFrame, ids: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -87,10 +89,12 @@ def spellings(docs: DataFrame, ids: DataFrame, text_col: str = "text", lang_col:
     wanted = _filter(ids, "id")
 
     def spelled(batches):
+        done = np.zeros(0, np.uint64)
         for batch in slices(batches, limit=ROW_BYTES):
             words = _Words(batch)
             found, first = np.unique(words.ids, return_index=True)
-            kept = may_hold(wanted, found)
+            kept = may_hold(wanted, found) & ~np.isin(found, done)
+            done = np.append(done, found[kept])
             names = [words.spell(k) for k in first[kept].tolist()]
             columns = [pa.array(found[kept].view(np.int64)), *(pa.array([name[k] for name in names], pa.string()) for k in range(2))]
             yield pa.record_batch(columns, ["id", "lang", "word"])
@@ -160,7 +164,7 @@ def frequent_keys(runs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray],
             kept = n >= least
             yield pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array(n[kept])], ["key", "n"])
 
-    sent = runs.select("ids").mapInArrow(send, "part long, keys binary, n binary")
+    sent = runs.select("ids", "places").mapInArrow(send, "part long, keys binary, n binary")
     return sent.repartition(1 << ranges, "part").mapInArrow(add, "key long, n long")
 
 
@@ -179,8 +183,9 @@ def _promising(ids: np.ndarray, filters: list[np.ndarray], ranges: int) -> tuple
 
 def _each_run(batches):
     for batch in batches:
-        for run in batch.column("ids"):
-            yield np.frombuffer(run.as_buffer(), "<u8")
+        for ids, places in zip(batch.column("ids"), batch.column("places")):
+            ids = np.frombuffer(ids.as_buffer(), "<u8")
+            yield ids[np.frombuffer(places.as_buffer(), "<u2" if len(ids) <= 1 << 16 else "<u4")]
 
 
 def _phrase_lists(words: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -214,7 +219,7 @@ def candidates(runs: DataFrame, words: DataFrame, least: int) -> DataFrame:
                 columns = [pa.array(_bucket(hashes, ranges).view(np.int64)), _phrase_lists(members, np.full(len(first), length))]
                 yield pa.record_batch(columns, ["bucket", "phrase"])
 
-    found = runs.select("ids").mapInArrow(phrases, "bucket long, phrase array<long>").distinct()
+    found = runs.select("ids", "places").mapInArrow(phrases, "bucket long, phrase array<long>").distinct()
     every = heavy[0].union(heavy[1]).union(heavy[2]).union(heavy[3])
     kept = stored(found.withColumn("length", F.size("phrase")).join(every, ["bucket", "length"], "left_semi").select("phrase"), "phrases")
     for table in heavy:
@@ -253,7 +258,7 @@ def count_phrases(runs: DataFrame, phrases: DataFrame) -> DataFrame:
                 words = np.array_split(rows, parts)[part]
                 yield pa.record_batch([_phrase_lists(symbols[words[words >= 0]], (words >= 0).sum(1)), pa.array(n)], ["phrase", "n"])
 
-        shares = runs.select("ids").mapInArrow(count, "part long, n binary").repartition(parts, "part")
+        shares = runs.select("ids", "places").mapInArrow(count, "part long, n binary").repartition(parts, "part")
         results.append(stored(shares.mapInArrow(add, "phrase array<long>, n long"), "phrase-counts"))
     counts = results[0]
     for more in results[1:]:
