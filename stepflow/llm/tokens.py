@@ -16,7 +16,7 @@ END_ID = 2
 MOST_PIECES = 1_000_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_INSIDE_BLANKS = re.compile(r"\s \s")
+_INSIDE_BLANKS = re.compile(r" \s(?<=\s\s\s)")  # a space between blanks; starting with it makes the search fast
 _loaded: dict[str, "TextEncoder"] = {}
 
 
