@@ -33,6 +33,13 @@ def key_bitmap(keys: DataFrame, key: Column, words: int = WORDS) -> np.ndarray:
     return bitmap
 
 
+def bitmap_of(keys: np.ndarray, words: int = WORDS) -> np.ndarray:
+    """The bitmap of unsigned 64-bit keys that are at hand."""
+    bitmap = np.zeros(words, np.uint64)
+    np.bitwise_or.at(bitmap, *_place(keys, words))
+    return bitmap
+
+
 def _place(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     h = mix(keys.astype(np.uint64, copy=False))
     return (h >> np.uint64(6)) % np.uint64(words), np.uint64(1) << (h & np.uint64(63))

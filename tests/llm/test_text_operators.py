@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepflow.llm import fuzzy_lines, huffman
+from stepflow.llm import benchmark_leaks, fuzzy_lines, huffman
 from stepflow.llm.benchmark_leaks import benchmark_passages, benchmark_report
 from stepflow.llm.components import connected_components
 from stepflow.llm.fuzzy_lines import few_edits, without_repeated_lines
@@ -164,6 +164,47 @@ def test_benchmark_passages(documents):
     assert {r.doc_id for r in benchmark_report(documents(*texts), benchmark).collect() if not r.kept} == {8, 9, 12, 13}
 
 
+def plain_similarity(one, two):
+    size = min(len(one), len(two), 5)
+    one, two = (Counter(tuple(t[k : k + size]) for k in range(len(t) - size + 1)) for t in (one, two))
+    return (one & two).total() / (one | two).total()
+
+
+def test_edited_benchmark_passages_of_all_lengths_are_found(documents):
+    """Made-up items of 18 to 300 words, inside texts, with a run of words replaced or the end missing."""
+    draw, items, texts, similar = random.Random(5), [], [], []
+    for k in range(240):
+        item = words(draw.choice([18, 40, 80, 150, 300]), 1000 + k)
+        size, at = len(item), draw.randrange(len(item) // 2)
+        run = draw.randint(1, size // 5)
+        copy = item[:at] + words(run, 5000 + k) + item[at + run :] if k % 4 else item[:-run]
+        items.append(" ".join(item))
+        texts.append(" ".join(copy if k % 4 == 0 else words(30, 7000 + k) + copy + words(30, 8000 + k)))
+        similar.append(plain_similarity(item, copy) >= 0.75)
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(documents(*texts), documents(*items).withColumnRenamed("doc_id", "item_id")).collect()}
+    due = {(k, k) for k in range(240) if similar[k]}
+    assert all(a == b for a, b in found) and len(due) > 100
+    assert len(found & due) >= 0.97 * len(due)
+
+
+def test_fingerprints_within_the_radius_are_all_found():
+    draw = np.random.default_rng(6)
+    prints = draw.integers(0, 2**64, 300, np.uint64)
+    flips = [sum(1 << int(b) for b in draw.choice(64, draw.integers(0, 24), replace=False)) for _ in range(2000)]
+    wanted = prints[draw.integers(0, 300, 2000)] ^ np.array(flips, np.uint64)
+    found = {pair for one, two in benchmark_leaks.HammingIndex(prints).search(wanted) for pair in zip(one.tolist(), two.tolist())}
+    near = np.bitwise_count(wanted[:, None] ^ prints) <= benchmark_leaks.RADIUS
+    assert found == set(zip(*(a.tolist() for a in np.nonzero(near))))
+
+
+def test_more_than_one_block_of_items(documents, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_ITEMS", 2)
+    items = [" ".join(words(20 + k % 2, 60 + k)) for k in range(5)]
+    found = benchmark_passages(documents(*items), documents(*items).withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found) == [(k, k, 0, 1.0) for k in range(5)]
+    assert benchmark_passages(documents(*items), documents("a").withColumnRenamed("doc_id", "item_id").limit(0)).count() == 0
+
+
 def test_repeated_lines_keep_their_first_occurrence(documents):
     line = " ".join(words(40, 11))
     texts = [line + "\nshort", "own words only in this line here\n" + line.upper() + "!", line, None, "short\nshort"]
