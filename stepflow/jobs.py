@@ -25,6 +25,8 @@ from stepflow.plans import quality as Q
 from stepflow.plans import rates as R
 from stepflow.plans import reconciliation as REC
 from stepflow.plans import reports as REP
+from stepflow.plans import together as T
+from stepflow.plans import turning as TP
 from stepflow.plans import versions as V
 from stepflow.sources import events as E
 from stepflow.sources.tables import create_namespace, materialize_table, preview_table
@@ -380,5 +382,13 @@ def cohort_balance_by_icu_day(spark, folder):
     return O.cohort_balance_by_icu_day(R.fluid_rates(timeline_events(spark, folder)), outputs(spark, folder), stays(spark, folder))
 
 
+def balance_turning_points(spark, folder):
+    return TP.balance_turning_points(R.fluid_rates(timeline_events(spark, folder)), outputs(spark, folder), stays(spark, folder))
+
+
+def concurrent_item_pairs(spark, folder):
+    return T.concurrent_item_pairs(all_events(spark, folder))
+
+
 def charted_volume_reconciliation(spark, folder):
     return REC.charted_volume_reconciliation(timeline_events(spark, folder))

@@ -27,16 +27,16 @@ SLICE_ML = 100.0
 
 
 def stay_hours(rates: DataFrame, outputs: DataFrame, stays: DataFrame) -> DataFrame:
-    """Stays with ``_start`` (a minute index) and ``_hours`` (full hours up to the end).
+    """Stays with ``_start`` (a minute index), ``_minutes`` up to the end, and the full ``_hours`` among them.
 
     A stay without an end lasts until its last charted output or timeline row.
     """
     ends = rates.select("stay_id", F.col("endtime").alias("_t")).union(outputs.select("stay_id", "charttime"))
     last = ends.filter(F.col("stay_id").isNotNull()).groupBy("stay_id").agg(F.max("_t").alias("_last"))
     start = minute_index(F.col("intime"))
-    hours = F.floor((minute_index(F.coalesce("outtime", "_last")) - start) / 60)
+    minutes = F.greatest(F.coalesce(minute_index(F.coalesce("outtime", "_last")) - start, F.lit(0)), F.lit(0))
     joined = stays.join(last, "stay_id", "left")
-    return joined.withColumns({"_start": start, "_hours": F.greatest(F.coalesce(hours, F.lit(0)), F.lit(0))}).drop("_last")
+    return joined.withColumns({"_start": start, "_minutes": minutes, "_hours": F.floor(minutes / 60)}).drop("_last")
 
 
 def balance_steps(rates: DataFrame, outputs: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def cohort_balance_by_icu_day(rates: DataFrame, outputs: DataFrame, stays: DataF
     return out.select("first_careunit", "icu_day", F.col("n").alias("n_stays"), F.col("mean").alias("mean_balance"), "p25", "p50", "p75")
 
 
-# Reference SQL (DuckDB, over views named like the tables): the balance at every hour of every stay.
-_HOURLY_BALANCES = f"""
+# Reference SQL (DuckDB, over views named like the tables): segments, outputs, and where a stay without an end stops.
+STAY_ENDS_SQL = f"""
 WITH rates AS ({FLUID_RATES_SQL}),
 outputs AS (
   SELECT stay_id, date_trunc('minute', charttime) AS charttime,
@@ -133,7 +133,10 @@ segments AS (
 ends AS (
   SELECT stay_id, max(t) AS t
   FROM (SELECT stay_id, endtime AS t FROM rates UNION ALL SELECT stay_id, charttime AS t FROM outputs) AS e GROUP BY stay_id
-),
+)
+"""
+# The balance at every hour of every stay.
+_HOURLY_BALANCES = f"""{STAY_ENDS_SQL},
 bounds AS (
   SELECT i.*, date_trunc('minute', intime) AS t0,
          greatest(0, coalesce(floor(date_diff('minute', intime, coalesce(outtime, ends.t)) / 60), 0))::BIGINT AS hours

@@ -15,6 +15,8 @@ from stepflow.plans import quality as Q
 from stepflow.plans import rates as R
 from stepflow.plans import reconciliation as REC
 from stepflow.plans import reports as P
+from stepflow.plans import together as T
+from stepflow.plans import turning as TP
 from stepflow.plans import versions as V
 
 CASES = {
@@ -67,6 +69,8 @@ CASES = {
     "compare_rate_tables": (jobs.compare_rate_tables, V.COMPARE_RATE_TABLES_SQL),
     "fluid_overload": (jobs.fluid_overload, O.FLUID_OVERLOAD_SQL),
     "cohort_balance_by_icu_day": (jobs.cohort_balance_by_icu_day, O.COHORT_BALANCE_SQL),
+    "balance_turning_points": (jobs.balance_turning_points, TP.BALANCE_TURNING_POINTS_SQL),
+    "concurrent_item_pairs": (jobs.concurrent_item_pairs, T.CONCURRENT_ITEM_PAIRS_SQL),
     "charted_volume_reconciliation": (jobs.charted_volume_reconciliation, REC.CHARTED_VOLUME_RECONCILIATION_SQL),
 }
 
