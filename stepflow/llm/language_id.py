@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stepflow.llm.textarrays import slices, text_bytes
+from stepflow.llm.textarrays import mix, seeded, slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -25,6 +25,8 @@ STEPS = 700
 BATCH = 128
 UNKNOWN = "und"
 
+_CONTENT = seeded(WINDOW // 8, 41)
+
 
 @dataclass
 class ByteNetwork:
@@ -96,22 +98,27 @@ def train_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", tex
     """Fit on a bounded sample of the usable labelled texts, about equally many of each language.
 
     About TRAINING_TEXTS texts are chosen by a hash of their ids, and three windows of each are taken
-    from anywhere in the text. Returns None if there is no labelled text.
+    from anywhere in the text, by a hash of content and place: however the rows are stored or
+    partitioned, the same table gives the same network. Texts are chosen while they are read and never
+    shuffled. Returns None if there is no labelled text.
     """
     rows = docs.where(usable & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counts = rows.groupBy("lang").count()
-    share = counts.select("lang", (F.lit(float(TRAINING_TEXTS)) / (F.count("*").over(_everything()) * F.col("count"))).alias("share"))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, TRAINING_TEXTS / (len(counts) * n))])
 
     def cut(batches):
         for batch in slices(batches):
             text, windows = _windows(*text_bytes(batch.column("text")))
-            number = np.random.default_rng(len(windows)).permutation(len(windows))
-            order = number[np.argsort(text[number], kind="stable")]
+            place = np.arange(len(text)) - np.searchsorted(text, text)
+            key = mix((windows.view(np.uint64) * _CONTENT).sum(1) + place.astype(np.uint64))
+            order = np.lexsort((key, text))
             rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
             order = np.sort(order[rank < WINDOWS_PER_TEXT])
             yield pa.record_batch([batch.column("lang").take(pa.array(text[order])), pa.array([w.tobytes() for w in windows[order]], pa.binary())], ["lang", "window"])
 
-    chosen = rows.join(share, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * shares[F.col("lang")])
     sample = chosen.select("text", "lang").mapInArrow(cut, "lang string, window binary").toPandas().sort_values(["lang", "window"])
     if not len(sample):
         return None
@@ -120,12 +127,6 @@ def train_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", tex
     return fit_network(np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(-1, WINDOW), labels, languages)
 
 
-def _everything():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(1))
-
-
 def predict_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of docs: doc_id, lang_pred, score (its probability).
 

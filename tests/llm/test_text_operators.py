@@ -272,6 +272,8 @@ def test_languages_on_held_out_texts(documents):
     docs = documents(*[" ".join(words(60, k, "abcdef" if k % 2 else "uvwxyz")) for k in range(300)])
     docs = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("zz"))
     network = train_languages(docs, F.col("doc_id") < 200)
+    again = train_languages(docs.repartition(7, "text"), F.col("doc_id") < 200)
+    assert np.array_equal(network.weights, again.weights) and train_languages(docs.limit(0), F.lit(True)) is None
     rows = predict_languages(docs.where("doc_id >= 200"), network).collect()
     assert np.mean([r.lang_pred == ("aa" if r.doc_id % 2 else "zz") for r in rows]) > 0.97
     odd = {r.doc_id: r.lang_pred for r in predict_languages(documents(None, "", "12 !", "abc"), network).collect()}
