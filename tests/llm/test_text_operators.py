@@ -210,6 +210,8 @@ def test_repeated_lines_keep_their_first_occurrence(documents):
     texts = [line + "\nshort", "own words only in this line here\n" + line.upper() + "!", line, None, "short\nshort"]
     left = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts)).collect()}
     assert left == {0: texts[0], 1: "own words only in this line here", 2: "", 3: None, 4: "short\nshort"}
+    short = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts, "\n\nShort."), least_words=1).collect()}
+    assert short == {0: texts[0], 1: "own words only in this line here", 2: "", 3: None, 4: "", 5: "\n"}
     assert few_edits(np.arange(10), [np.append(np.arange(9), 99)]).all()
 
 
