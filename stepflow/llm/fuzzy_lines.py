@@ -12,8 +12,10 @@ those whose lengths and parities (of the number of words that fall on each of 12
 changes two at most) allow so few edits. The edit distances are computed inside the clusters that these
 links connect. Connected lines keep one occurrence, the first in document order.
 
-Lines of 80 words and more have more blocks than are looked up. Random edits leave a third of all blocks
-equal, so that all KEPT_BLOCKS of them change in fewer than one of a thousand pairs at the limit.
+The parities of all words of a long line would look random after the edits it allows. Its blocks
+therefore form groups, each with parities of its own. In one group at least, no more than its share of
+the words changes, so one of its blocks stays equal and its parities differ in few bits. No similar pair
+is lost, whatever the length.
 """
 
 from __future__ import annotations
@@ -37,13 +39,8 @@ BITMAP_WORDS = 1 << 22
 BROADCAST_ROWS = 100_000
 KEY_BITS = np.uint64((1 << 24) - 1)
 
-#: Blocks of a line that are looked up: those with the most words.
-KEPT_BLOCKS = 16
-
-#: Edits that touch the sampled words of a long line, on average. They change about 20 parities. SAMPLED_PARITIES
-#: (three standard deviations more) are let through; those of unrelated lines differ in 54 or more.
-SAMPLED_EDITS = 12
-SAMPLED_PARITIES = 33
+#: Blocks of a line that allows more edits than this many changes form groups. In one of them no more words change.
+MOST_CHANGES = 24
 
 #: Lines have blocks for one of these numbers of edits, the next that is large enough.
 EDIT_STEPS = np.unique(np.ceil(1.2 ** np.arange(100)).astype(np.int64))
@@ -103,50 +100,79 @@ def _occurrences(least_words: int):
     return rows
 
 
-def simhash_blocks(words: np.ndarray, sizes: np.ndarray, edits: np.ndarray):
-    """(line, hash) arrays of the SimHash blocks of lines (32-bit words in a row) that allow so many edits.
+def _packed_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted keys, their former places) of small numbers; equal keys keep their order. Faster than argsort."""
+    bits = len(keys).bit_length()
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def line_votes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word of each line, in any order. A word that comes again counts as another word."""
+    again = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | words)
+    heads = np.flatnonzero(np.append(True, again[1:] != again[:-1])[: len(again)])
+    turn = np.arange(len(again)) - np.repeat(heads, np.diff(heads, append=len(again)))
+    return mix((again & 0xFFFFFFFF).astype(np.uint64) + turn.astype(np.uint64) * _ORDER[0])
+
 
-    The hash covers the block's number, its majority bits and how many words voted. The poorest blocks,
-    which many lines share by chance, are spare: there is one more block for each, so leaving them out
-    loses no pair. Blocks without words are left out too.
+def simhash_blocks(votes: np.ndarray, sizes: np.ndarray, edits: np.ndarray):
+    """(line, hash, two parities) arrays of the SimHash blocks of lines (line_votes in a row) that allow so many edits.
+
+    The hash covers the block's number, its majority bits and how many words voted. The parities are those
+    of the words in the block's group.
+
+    `edits` edits change 2 * edits blocks at most, so in one group fewer than `kept` blocks change. Of the
+    others, the one with the most words has fewer than `kept` blocks before it in either line. So the poorest
+    blocks, which many lines share by chance, can be left out. Should all unchanged blocks be empty, both
+    lines have fewer than `kept` blocks with words in that group; such groups share a node of their own.
     """
-    spare = 1 + edits // 4
-    blocks = 2 * edits + 1 + spare
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    spread = mix(words.astype(np.uint64))
-    place = line * (int(blocks.max(initial=0)) + 1) + (spread >> np.uint64(32)).astype(np.int64) % blocks[line]
-    order = np.argsort(place)
-    place, line = place[order], line[order]
-    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64)
+    groups = 2 * edits // (MOST_CHANGES + 1) + 1
+    kept = 2 * edits // groups + 1
+    blocks = kept + 2 + kept // 5
+    total = groups * blocks
+    if not len(votes):
+        return np.zeros(0, np.int64), votes, np.zeros((2, 0), np.uint64)
+    # Blocks and groups of all lines are numbered through.
+    first, first_group = np.cumsum(total) - total, np.cumsum(groups) - groups
+    place = np.repeat(first, sizes) + ((votes >> np.uint64(32)) * np.repeat(total.astype(np.uint64), sizes) >> np.uint64(32)).astype(np.int64)
+    place, order = _packed_order(place)
+    votes = votes[order]
+    ends = np.flatnonzero(np.append(place[1:] != place[:-1], True))
+    count, place = np.diff(ends, prepend=-1), place[ends]
+    line = np.searchsorted(first, place, "right") - 1
     # A byte for each bit, eight of them added at once; sums over 255 carry alike for equal blocks.
-    votes = np.unpackbits(spread.astype(np.uint32)[order].view(np.uint8)).view(np.uint64).reshape(-1, 4)
-    count, line, place = np.diff(starts, append=len(place)), line[starts], place[starts]
-    votes = np.add.reduceat(votes, starts, axis=0).view(np.uint8)
-    majority = np.packbits(votes > np.minimum(count // 2, 127).astype(np.uint8)[:, None], axis=1).view(np.uint32)[:, 0]
-    order = np.lexsort((place, -count, line))
-    line, place, count, majority = line[order], place[order], count[order], majority[order]
-    rank = np.arange(len(line)) - np.searchsorted(line, line)
-    kept = rank < np.minimum(KEPT_BLOCKS, blocks - spare)[line]
-    line, number = line[kept], place[kept] % (int(blocks.max()) + 1)
-    return line, mix(majority[kept] + mix((number << 32 | blocks[line]).astype(np.uint64)) + _ORDER[count[kept] % 4096])
+    bits = np.unpackbits(votes.astype(np.uint32).view(np.uint8)).view(np.uint64).reshape(-1, 4)
+    sums = np.diff(np.cumsum(bits, axis=0)[ends], axis=0, prepend=np.uint64(0)).view(np.uint8)
+    majority = np.packbits(sums > np.minimum(count // 2, 127).astype(np.uint8)[:, None], axis=1).view(np.uint32)[:, 0]
+    number = place - first[line]
+    group = first_group[line] + number // blocks[line]
+
+    filled = np.bincount(group, minlength=groups.sum())
+    after = np.cumsum(filled)
+    marks = []
+    for half in (0, 1):
+        odd = np.bitwise_xor.accumulate((votes >> np.uint64(6) & np.uint64(1) == half).astype(np.uint64) << (votes & np.uint64(63)))
+        odd = np.append(np.uint64(0), odd[ends])[np.append(0, after)]
+        marks.append(odd[1:] ^ odd[:-1])
+    marks = np.stack(marks)
+
+    most = int(count.max())
+    order = _packed_order(group * (most + 1) + most - count)[1]
+    order = order[np.arange(len(order)) - (after - filled)[group] < kept[line]]
+    owner = np.repeat(np.arange(len(sizes)), groups)
+    sparse = np.flatnonzero(filled < kept[owner])
+    at, of = np.append(number[order], sparse - first_group[owner[sparse]]), np.append(line[order], owner[sparse])
+    content = np.append(majority[order] + _ORDER[count[order] % 4096], np.zeros(len(sparse), np.uint64))
+    return of, mix(content + mix((at << 32 | total[of]).astype(np.uint64))), marks[:, np.append(group[order], sparse)]
 
 
 def line_blocks(words: np.ndarray, sizes: np.ndarray):
-    """(line, hash, two parities) arrays of the blocks by which lines find all that may be similar, shorter and longer ones.
-
-    Where more than SAMPLED_EDITS edits are allowed, the parities are those of a sample of the words, chosen
-    by their hashes, as those of all words would look random. All lines of a node sample alike.
-    """
-    least = np.searchsorted(EDIT_STEPS, most_edits(sizes))
-    most = np.searchsorted(EDIT_STEPS, most_edits(100 * sizes // PERCENT))
-    for steps, some in ((least, most_edits(sizes) > 0), (most, (most_edits(100 * sizes // PERCENT) > 0) & ((most > least) | (most_edits(sizes) == 0)))):
-        own, edits = words[np.repeat(some, sizes)], EDIT_STEPS[steps[some]]
-        line, nodes = simhash_blocks(own, sizes[some], edits)
-        spread = mix(own.astype(np.uint64) + np.uint64(1 << 40))
-        sampled = (spread >> np.uint64(40)).astype(np.int64) * np.repeat(edits, sizes[some]) < SAMPLED_EDITS << 24
-        marks = [parities(spread, sizes[some], half, sampled)[line] for half in (0, 1)]
+    """(line, hash, two parities) arrays of the blocks by which lines find all that may be similar, shorter and longer ones."""
+    votes = line_votes(words, sizes)
+    own, longer = most_edits(sizes), most_edits(100 * sizes // PERCENT)
+    least, most = np.searchsorted(EDIT_STEPS, own), np.searchsorted(EDIT_STEPS, longer)
+    for steps, some in ((least, own > 0), (most, (longer > 0) & ((most > least) | (own == 0)))):
+        line, nodes, marks = simhash_blocks(votes[np.repeat(some, sizes)], sizes[some], EDIT_STEPS[steps[some]])
         yield np.flatnonzero(some)[line], nodes, marks
 
 
@@ -223,7 +249,7 @@ def few_edits(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 def _promising(lines: np.ndarray, one: np.ndarray, most: int | None = None) -> np.ndarray:
     """Which lines (rows of mark, sketch and size) may be similar to one, or to those of the same place in it.
 
-    Every edit changes two parities at most; `most` is a lower limit for parities of sampled words.
+    Every edit changes two parities at most; `most` is a lower limit for parities of a group of words.
     """
     edits = most_edits(np.maximum(lines[2], one[2]))
     differ = np.bitwise_count(lines[0] ^ one[0]).astype(np.uint64) + np.bitwise_count(lines[1] ^ one[1])
@@ -248,7 +274,7 @@ def _alike(batches):
             new[taken] = False
             by = np.repeat(taken, sizes)
             some, by = left[new[left]], by[new[left]]
-            near = _promising(lines[:, some], lines[:, by], SAMPLED_PARITIES)
+            near = _promising(lines[:, some], lines[:, by], MOST_CHANGES)
             links.append((by[near], some[near]))
             new[some[near]] = False
             # A node is through when it has no unreached line.

@@ -236,6 +236,27 @@ def test_every_line_with_few_edits_is_found(documents, monkeypatch, block):
     assert not any(rows[2 * k] for k in range(400))
 
 
+def test_lines_with_few_edits_share_a_block_whatever_their_length_and_words():
+    """Made-up lines, with copies in which as many words are edited as may be: each pair has a block and its parities in common."""
+    draw = np.random.default_rng(3)
+    for size, kinds in [(10, 1), (10, 2), (30, 3), (90, 1 << 32), (150, 1 << 32), (300, 1 << 32), (1500, 1 << 32)]:
+        lines = draw.integers(0, kinds, (120_000 // size, size), np.uint32)
+        copies = lines.copy()
+        for copy in copies:
+            copy[draw.permutation(size)[: size // 10]] = draw.integers(0, 1 << 32, size // 10, np.uint32)
+        met = np.zeros(len(lines), bool)
+        for sides in zip(*(fuzzy_lines.line_blocks(side.ravel(), np.full(len(side), size)) for side in (lines, copies))):
+            one, two = ({(line, node): marks for line, node, *marks in zip(*map(np.ndarray.tolist, (line, nodes, *marks)))} for line, nodes, marks in sides)
+            for at in one.keys() & two.keys():
+                met[at[0]] |= sum((a ^ b).bit_count() for a, b in zip(one[at], two[at])) <= min(24, 2 * (size // 10))
+        assert met.all(), (size, kinds)
+
+
+def test_repeated_lines_of_few_different_words(documents):
+    texts = ["tick " * 10, "tick " * 9 + "tock", "tick " * 8 + "tock tock tack"]
+    assert [r.n_removed_lines for r in without_repeated_lines(documents(*texts)).orderBy("doc_id").collect()] == [0, 1, 0]
+
+
 def test_licenses_match_by_canonical_text(spark, documents):
     mit = (Path(__file__).parents[2] / "stepflow/llm/license_texts/MIT").read_text()
     texts = [*ODD, "Copyright (c) 2020 Somebody\n\n" + mit.replace(" ", "\n ").upper(), mit[:-40], "Text.\nReleased under the MIT Licence!"]
