@@ -33,10 +33,14 @@ from stepflow.llm.textarrays import mix, seeded, slices, text_bytes, word_hashes
 LEAST_WORDS = 5
 PERCENT = 90
 COMPARED_WORDS = 100_000
+COMPARED_PAIRS = 500_000
+RUN_ROWS = 1 << 17
 NODE_BLOCK = 4_096
 BITMAP_WORDS = 1 << 22
 
 BROADCAST_ROWS = 100_000
+#: Blocks are dealt by their highest bits into so many shares, each small enough for one task.
+BLOCK_SHARES = 1024
 KEY_BITS = np.uint64((1 << 24) - 1)
 
 #: Blocks of a line that allows more edits than this many changes form groups. In one of them no more words change.
@@ -176,22 +180,37 @@ def line_blocks(words: np.ndarray, sizes: np.ndarray):
         yield np.flatnonzero(some)[line], nodes, marks
 
 
-def _line_slices(batches):
+def _line_slices(batches, lines: int = 2048):
     """(batch, words of all lines in a row, sizes) of a few thousand lines at a time."""
     for batch in batches:
-        for a in range(0, batch.num_rows, 2048):
-            some = batch.slice(a, 2048)
+        for a in range(0, batch.num_rows, lines):
+            some = batch.slice(a, lines)
             words = some.column("words").cast(pa.large_binary())
             ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
             yield some, np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint32), np.diff(ends) // 4
 
 
 def _own_blocks(batches):
-    """Each line's blocks, with the lowest bits of the hash replaced by some of the line's key."""
-    for batch, words, sizes in _line_slices(batches):
+    """Each line's blocks, with the lowest bits of the hash replaced by some of the line's key: many in one row, by their highest bits."""
+    for batch, words, sizes in _line_slices(batches, 8192):
         keys = batch.column("key").to_numpy().view(np.uint64)
-        for line, nodes, _ in line_blocks(words, sizes):
-            yield pa.record_batch([pa.array(np.unique(nodes & ~KEY_BITS | keys[line] & KEY_BITS).view(np.int64))], ["block"])
+        blocks = np.sort(np.concatenate([nodes & ~KEY_BITS | keys[line] & KEY_BITS for line, nodes, _ in line_blocks(words, sizes)]))
+        ends = np.searchsorted(blocks, np.arange(1, BLOCK_SHARES, dtype=np.uint64) * np.uint64((1 << 64) // BLOCK_SHARES))
+        ends = pa.py_buffer((8 * np.concatenate([[0], ends, [len(blocks)]])).astype(np.int32))
+        yield pa.record_batch([pa.array(np.arange(BLOCK_SHARES)), pa.Array.from_buffers(pa.binary(), BLOCK_SHARES, [None, ends, pa.py_buffer(blocks)])], ["share", "blocks"])
+
+
+def _shared_nodes(batches):
+    """Rows (short, n) of the nodes in which different lines meet, from blocks sorted by share."""
+    for share in key_runs(batches, "share"):
+        blocks = np.sort(np.concatenate([np.frombuffer(b, np.uint64) for b in share.column("blocks").to_pylist()]))
+        if not len(blocks):
+            continue
+        nodes = blocks.view(np.int64) >> 24
+        starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+        n = np.diff(starts, append=len(nodes))
+        shared = blocks[starts] != blocks[starts + n - 1]
+        yield pa.record_batch([pa.array(nodes[starts[shared]]), pa.array(n[shared])], ["short", "n"])
 
 
 def _shared_blocks(shared: np.ndarray):
@@ -227,7 +246,10 @@ def edit_distances(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     words = np.zeros(ends[-1], np.result_type(*others))
     words[used] = np.concatenate(others)
     rows, first = _as_number(used), _as_number(heads & used)
-    places = {word: _as_number((words == word) & used) for word in set(one.tolist())}
+    names, places = np.unique(one), {}
+    for some in np.array_split(names, 1 + len(names) * len(words) // COMPARED_PAIRS):
+        found = np.packbits((words == some[:, None]) & used, axis=1, bitorder="little")
+        places.update((word, int.from_bytes(bits.tobytes(), "little")) for word, bits in zip(some.tolist(), found))
     up, down = rows, 0
     for word in one.tolist():
         same = places[word]
@@ -262,7 +284,7 @@ def _alike(batches):
     All nodes of a batch advance together. In each step a node takes one line, a reached one if there is
     any, and links it to all lines that are still unreached and promising.
     """
-    for table in _whole_nodes(batches):
+    for table in _whole_runs(batches, "node"):
         nodes, keys, *lines = (table.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("node", "key", "mark", "sketch", "size"))
         lines, links = np.stack(lines), []
         new = np.ones(len(nodes), bool)
@@ -283,27 +305,31 @@ def _alike(batches):
         yield pa.record_batch([pa.array(keys[np.concatenate(side)].view(np.int64)) for side in zip(*links)], ["a", "b"])
 
 
-def _whole_nodes(batches):
-    """Batches sorted by node, cut anew so that none parts a node."""
-    rest = None
+def _whole_runs(batches, key: str, rows: int = RUN_ROWS):
+    """Tables of about so many rows, or one longer run, from batches sorted by the key, cut so that no run of equal keys is parted."""
+    parts, n = [], 0
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        nodes = table.column("node").to_numpy()
-        cut = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
+        parts.append(batch)
+        n += batch.num_rows
+        if n < rows:
+            continue
+        table = pa.Table.from_batches(parts).combine_chunks()
+        keys = table.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
         if cut:
             yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None and rest.num_rows:
-        yield rest
+        parts, n = table.slice(cut).to_batches(), 0
+    if parts:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        if table.num_rows:
+            yield table
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """Clusters (id, component) of keys to compare, which hold every similar pair."""
-    node = F.shiftright("block", 24)
-    blocks = lines.mapInArrow(_own_blocks, "block long").repartition(node)
-    sizes = blocks.groupBy(node.alias("short")).agg(F.min("block").alias("low"), F.max("block").alias("high"), F.count("*").alias("n"))
-    nodes = stored(sizes.where("low < high").select("short", "n"), "nodes")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = lines.mapInArrow(_own_blocks, "share long, blocks binary").repartition(parts, "share").sortWithinPartitions("share")
+    nodes = stored(blocks.mapInArrow(_shared_nodes, "short long, n long"), "nodes")
     shared = key_bitmap(nodes, F.col("short"), BITMAP_WORDS)
     members = lines.mapInArrow(_shared_blocks(shared), "node long, key long, mark long, sketch long, size int")
     crowded = nodes.where(F.col("n") > NODE_BLOCK).select("short", F.ceil(F.col("n") / NODE_BLOCK).alias("blocks"))
@@ -312,31 +338,45 @@ def _candidates(lines: DataFrame) -> DataFrame:
     dealt = members.join(crowded, F.shiftright("node", 24) == F.col("short"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("blocks = 1 or own != other")
     dealt = dealt.withColumn("node", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))).select("node", "key", "mark", "sketch", "size")
-    return connected_components(dealt.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").sortWithinPartitions("node").mapInArrow(_alike, "a long, b long"))
+    return connected_components(dealt.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_alike, "a long, b long"))
+
+
+def _pairs_to_compare(task: np.ndarray, side: np.ndarray, component: np.ndarray, lines: np.ndarray):
+    """(row, rows that may be similar to it) of rows sorted by task: side 0 with itself, and side 1 with side 2."""
+    starts = np.searchsorted(task, task)
+    sizes = np.where(side < 2, np.searchsorted(task, task, "right") - starts, 0)
+    turns = np.cumsum(sizes) // COMPARED_PAIRS
+    for rows in np.split(np.arange(len(task)), np.flatnonzero(np.diff(turns)) + 1):
+        one = np.repeat(rows, sizes[rows])
+        two = np.arange(len(one)) + np.repeat(starts[rows] - np.cumsum(sizes[rows]) + sizes[rows], sizes[rows])
+        some = ((side[two] == 2) | (side[two] == 0) & (two > one)) & (component[one] != component[two])
+        one, two = one[some], two[some]
+        near = _promising(lines[:, two], lines[:, one])
+        one, two = one[near], two[near]
+        if len(one):
+            heads = np.flatnonzero(np.append(True, one[1:] != one[:-1]))
+            yield from zip(one[heads], np.split(two, heads[1:]))
 
 
 def _linked(batches):
     """Links (a, b) between similar lines of each task, without those that earlier ones make needless."""
-    for group in key_runs(batches, "task"):
-        side, parent = group.column("side").to_numpy(), group.column("component").to_numpy()
-        lines = np.stack([group.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("mark1", "mark2", "size")])
-        near = _promising(lines[:, :, None], lines[:, None]) & (parent[:, None] != parent) & (side[:, None] < 2) & (side != 1)
-        some = np.flatnonzero(near.any(0) | near.any(1))
-        if not len(some):
-            continue
-        group, near, side, parent, sizes = group.take(pa.array(some)), near[np.ix_(some, some)], side[some], parent[some], lines[2, some].astype(np.int64)
-        keys, one, two = group.column("id").to_numpy(), [], []
-        words = [np.frombuffer(w, np.uint32) for w in group.column("words").to_pylist()]
-        sets = [np.unique(w) for w in words]
-        kinds = np.array([len(w) for w in sets])
+    for table in _whole_runs(batches, "task", RUN_ROWS // 16):
+        keys, task, side, parent = (table.column(c).to_numpy() for c in ("id", "task", "side", "component"))
+        parent = parent.copy()
+        lines = np.stack([table.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("mark1", "mark2", "size")])
+        sizes = lines[2].astype(np.int64)
+        words = [np.frombuffer(w, np.uint32) for w in table.column("words").to_pylist()]
+        names, places = np.unique(np.concatenate(words), return_inverse=True)
+        sets = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(names) + places)
+        row, places = np.divmod(sets, len(names))
+        kinds = np.bincount(row, minlength=len(sizes))
         starts = np.cumsum(kinds) - kinds
-        names, places = np.unique(np.concatenate(sets), return_inverse=True)
         held = np.zeros(len(names), bool)
-        for k in np.flatnonzero(side < 2):
-            longer = np.maximum(sizes, sizes[k])
+        one, two = [], []
+        for k, other in _pairs_to_compare(task, side, parent.copy(), lines):
             # Every word that only one line has takes an edit.
-            few = 100 * np.abs(kinds - kinds[k]) <= (100 - PERCENT) * longer
-            other = np.flatnonzero(near[k] & (parent != parent[k]) & few)
+            other = other[parent[other] != parent[k]]
+            other = other[100 * np.abs(kinds[other] - kinds[k]) <= (100 - PERCENT) * np.maximum(sizes[other], sizes[k])]
             if not len(other):
                 continue
             own = places[starts[k] : starts[k] + kinds[k]]
@@ -344,7 +384,7 @@ def _linked(batches):
             held[own] = True
             shared = np.add.reduceat(held[places[np.repeat(starts[other] - heads, kinds[other]) + np.arange(kinds[other].sum())]], heads, dtype=np.int64)
             held[own] = False
-            other = other[100 * (np.maximum(kinds[other], kinds[k]) - shared) <= (100 - PERCENT) * longer[other]]
+            other = other[100 * (np.maximum(kinds[other], kinds[k]) - shared) <= (100 - PERCENT) * np.maximum(sizes[other], sizes[k])]
             some = max(1, COMPARED_WORDS // int(sizes[k]))
             while len(other):
                 now, other = other[:some], other[some:]
