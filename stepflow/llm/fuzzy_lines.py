@@ -50,6 +50,7 @@ MOST_CHANGES = 24
 EDIT_STEPS = np.unique(np.ceil(1.2 ** np.arange(100)).astype(np.int64))
 
 _ORDER = seeded(4096, 41)
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[48:58] = 48
@@ -73,7 +74,7 @@ def line_words(data: np.ndarray, ends: np.ndarray, least_words: int = LEAST_WORD
         return text[enough], number[enough], np.zeros(0, np.uint64), sizes, hashes
     starts = np.cumsum(sizes) - sizes
     place = np.arange(len(hashes)) - np.repeat(starts, sizes)
-    placed = mix(hashes * _ORDER[place % 4096] + (place // 4096).astype(np.uint64))
+    placed = mix(hashes * _ORDER[place & 4095] + (place >> 12).astype(np.uint64))
     return text[enough], number[enough], mix(np.add.reduceat(placed, starts)), sizes, hashes
 
 
@@ -112,18 +113,40 @@ def _packed_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_votes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word of each line, in any order. A word that comes again counts as another word."""
+    """A 32-bit hash for each word of each line, ascending. A word that comes again counts as another word."""
     again = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | words)
     heads = np.flatnonzero(np.append(True, again[1:] != again[:-1])[: len(again)])
     turn = np.arange(len(again)) - np.repeat(heads, np.diff(heads, append=len(again)))
-    return mix((again & 0xFFFFFFFF).astype(np.uint64) + turn.astype(np.uint64) * _ORDER[0])
+    hashes = mix((again & 0xFFFFFFFF).astype(np.uint64) + turn.astype(np.uint64) * _ORDER[0]) >> np.uint64(32)
+    return np.sort((again >> 32 << 32).view(np.uint64) | hashes) & np.uint64(0xFFFFFFFF)
 
 
-def simhash_blocks(votes: np.ndarray, sizes: np.ndarray, edits: np.ndarray):
+def _majority(votes: np.ndarray, ends: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each run of votes, given its last one and its length: which of 32 bits are set in more than half of them."""
+    # A byte for each bit, eight of them added at once; sums over 255 carry alike for equal runs.
+    sums = np.empty((len(ends), 4), np.uint64)
+    for k in range(4):
+        total = np.cumsum(_SPREAD[votes.view(np.int64) >> 8 * k & 255])[ends]
+        sums[0:1, k], sums[1:, k] = total[:1], total[1:] - total[:-1]
+    return np.packbits(sums.view(np.uint8) > np.minimum(count // 2, 127).astype(np.uint8)[:, None], axis=1).view(np.uint32)[:, 0]
+
+
+def _group_parities(votes: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each run of votes, given the number of votes up to its end: which of 128 bits an odd number of them falls on."""
+    bits = np.uint64(1) << (votes & np.uint64(63))
+    upper = bits * (votes >> np.uint64(6) & np.uint64(1))
+    odd = np.zeros((2, len(votes) + 1), np.uint64)
+    for half, some in enumerate((bits ^ upper, upper)):
+        np.bitwise_xor.accumulate(some, out=odd[half, 1:])
+    odd = odd[:, np.append(0, after)]
+    return odd[:, 1:] ^ odd[:, :-1]
+
+
+def simhash_blocks(votes: np.ndarray, sizes: np.ndarray, edits: np.ndarray, marked: bool = True):
     """(line, hash, two parities) arrays of the SimHash blocks of lines (line_votes in a row) that allow so many edits.
 
     The hash covers the block's number, its majority bits and how many words voted. The parities are those
-    of the words in the block's group.
+    of the words in the block's group, or None unless `marked`.
 
     `edits` edits change 2 * edits blocks at most, so in one group fewer than `kept` blocks change. Of the
     others, the one with the most words has fewer than `kept` blocks before it in either line. So the poorest
@@ -135,30 +158,22 @@ def simhash_blocks(votes: np.ndarray, sizes: np.ndarray, edits: np.ndarray):
     blocks = kept + 2 + kept // 5
     total = groups * blocks
     if not len(votes):
-        return np.zeros(0, np.int64), votes, np.zeros((2, 0), np.uint64)
+        return np.zeros(0, np.int64), votes, np.zeros((2, 0), np.uint64) if marked else None
     # Blocks and groups of all lines are numbered through.
     first, first_group = np.cumsum(total) - total, np.cumsum(groups) - groups
-    place = np.repeat(first, sizes) + ((votes >> np.uint64(32)) * np.repeat(total.astype(np.uint64), sizes) >> np.uint64(32)).astype(np.int64)
-    place, order = _packed_order(place)
-    votes = votes[order]
+    # Ascending votes fall on ascending blocks.
+    place = np.repeat(first, sizes) + (votes * np.repeat(total.astype(np.uint64), sizes) >> np.uint64(32)).view(np.int64)
+    votes = mix(votes)
     ends = np.flatnonzero(np.append(place[1:] != place[:-1], True))
     count, place = np.diff(ends, prepend=-1), place[ends]
     line = np.searchsorted(first, place, "right") - 1
-    # A byte for each bit, eight of them added at once; sums over 255 carry alike for equal blocks.
-    bits = np.unpackbits(votes.astype(np.uint32).view(np.uint8)).view(np.uint64).reshape(-1, 4)
-    sums = np.diff(np.cumsum(bits, axis=0)[ends], axis=0, prepend=np.uint64(0)).view(np.uint8)
-    majority = np.packbits(sums > np.minimum(count // 2, 127).astype(np.uint8)[:, None], axis=1).view(np.uint32)[:, 0]
+    majority = _majority(votes, ends, count)
     number = place - first[line]
     group = first_group[line] + number // blocks[line]
 
     filled = np.bincount(group, minlength=groups.sum())
     after = np.cumsum(filled)
-    marks = []
-    for half in (0, 1):
-        odd = np.bitwise_xor.accumulate((votes >> np.uint64(6) & np.uint64(1) == half).astype(np.uint64) << (votes & np.uint64(63)))
-        odd = np.append(np.uint64(0), odd[ends])[np.append(0, after)]
-        marks.append(odd[1:] ^ odd[:-1])
-    marks = np.stack(marks)
+    marks = _group_parities(votes, np.append(0, ends + 1)[after]) if marked else None
 
     most = int(count.max())
     order = _packed_order(group * (most + 1) + most - count)[1]
@@ -167,16 +182,16 @@ def simhash_blocks(votes: np.ndarray, sizes: np.ndarray, edits: np.ndarray):
     sparse = np.flatnonzero(filled < kept[owner])
     at, of = np.append(number[order], sparse - first_group[owner[sparse]]), np.append(line[order], owner[sparse])
     content = np.append(majority[order] + _ORDER[count[order] % 4096], np.zeros(len(sparse), np.uint64))
-    return of, mix(content + mix((at << 32 | total[of]).astype(np.uint64))), marks[:, np.append(group[order], sparse)]
+    return of, mix(content + mix((at << 32 | total[of]).astype(np.uint64))), marks[:, np.append(group[order], sparse)] if marked else None
 
 
-def line_blocks(words: np.ndarray, sizes: np.ndarray):
+def line_blocks(words: np.ndarray, sizes: np.ndarray, marked: bool = True):
     """(line, hash, two parities) arrays of the blocks by which lines find all that may be similar, shorter and longer ones."""
     votes = line_votes(words, sizes)
     own, longer = most_edits(sizes), most_edits(100 * sizes // PERCENT)
     least, most = np.searchsorted(EDIT_STEPS, own), np.searchsorted(EDIT_STEPS, longer)
     for steps, some in ((least, own > 0), (most, (longer > 0) & ((most > least) | (own == 0)))):
-        line, nodes, marks = simhash_blocks(votes[np.repeat(some, sizes)], sizes[some], EDIT_STEPS[steps[some]])
+        line, nodes, marks = simhash_blocks(votes[np.repeat(some, sizes)], sizes[some], EDIT_STEPS[steps[some]], marked)
         yield np.flatnonzero(some)[line], nodes, marks
 
 
@@ -194,7 +209,7 @@ def _own_blocks(batches):
     """Each line's blocks, with the lowest bits of the hash replaced by some of the line's key: many in one row, by their highest bits."""
     for batch, words, sizes in _line_slices(batches, 8192):
         keys = batch.column("key").to_numpy().view(np.uint64)
-        blocks = np.sort(np.concatenate([nodes & ~KEY_BITS | keys[line] & KEY_BITS for line, nodes, _ in line_blocks(words, sizes)]))
+        blocks = np.sort(np.concatenate([nodes & ~KEY_BITS | keys[line] & KEY_BITS for line, nodes, _ in line_blocks(words, sizes, marked=False)]))
         ends = np.searchsorted(blocks, np.arange(1, BLOCK_SHARES, dtype=np.uint64) * np.uint64((1 << 64) // BLOCK_SHARES))
         ends = pa.py_buffer((8 * np.concatenate([[0], ends, [len(blocks)]])).astype(np.int32))
         yield pa.record_batch([pa.array(np.arange(BLOCK_SHARES)), pa.Array.from_buffers(pa.binary(), BLOCK_SHARES, [None, ends, pa.py_buffer(blocks)])], ["share", "blocks"])

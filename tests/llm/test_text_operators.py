@@ -1,6 +1,7 @@
 """Operators against brute force, exact round trips and held-out labels, on small made-up texts."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -20,6 +21,7 @@ from stepflow.llm.packing import pack_documents, plan_sequences
 from stepflow.llm.repeated_spans import without_repeated_spans
 from stepflow.llm.repetition import repetition_rules
 from stepflow.llm.token_files import read_token_files, write_token_files
+from stepflow.llm.textarrays import word_hashes
 from stepflow.llm.tokens import encoder, tokenizer_file
 from stepflow.llm.toxicity import toxicity_scores, train_severity
 
@@ -324,3 +326,15 @@ def test_few_edits_agrees_with_the_full_edit_distance():
                 words = words or [0]
             others.append(np.array(words))
         assert few_edits(one, others).tolist() == [10 * distance(one, w) <= max(len(one), len(w)) for w in others]
+
+
+def test_hashing_words_takes_little_memory():
+    """The hash of a word does not depend on where it stands, and no array of eight bytes per byte of text is held."""
+    line = " ".join(words(500, 1)) + " "
+    data = np.frombuffer((line * 800 + "x" * 300_000 + " " + line).encode(), np.uint8)
+    tracemalloc.start()
+    hashes, _, first = word_hashes(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first.tolist() == [0, 801 * 500 + 1] and (hashes[:-501].reshape(800, 500) == hashes[-500:]).all()
+    assert peak < 16 * len(data)
