@@ -13,7 +13,7 @@ import re
 from operator import itemgetter
 
 END_ID = 2
-MOST_PIECES = 1_000_000
+MOST_PIECES = 300_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _INSIDE_BLANKS = re.compile(r" \s(?<=\s\s\s)")  # a space between blanks; starting with it makes the search fast
@@ -35,6 +35,7 @@ class _Pieces(dict):
     """Maps a piece of text without spaces to its ids, as little-endian unsigned 32-bit bytes.
 
     before is what precedes each piece: a space or nothing. bare is the table with nothing before.
+    older holds the pieces from before the table was last full; those that come again move back.
     """
 
     def __init__(self, tokenizer, before: str, bare: "_Pieces | None"):
@@ -44,9 +45,13 @@ class _Pieces(dict):
         self.lowers = bool(self.normalize) and self.normalize("Ab") == "ab"
         self.mark = self.split(before + "a")[0][0][:-1]
         self.letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def __missing__(self, piece: str) -> bytes:
+        if (ids := self.older.get(piece)) is not None:
+            self[piece] = ids
+            return ids
         if piece.isalpha():
             self[piece] = ids = self.word(piece)
             return ids
@@ -98,6 +103,7 @@ class TextEncoder:
             return b"".join([self.bare.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         for table in (self.bare, self.spaced):
             if len(table) > MOST_PIECES:
+                table.older = dict(table)
                 table.clear()
         if "  " in text or text[-1] == " " or _INSIDE_BLANKS.search(text):
             return b"".join(map(self.bare.whole, _CUT.split(text)))

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from stepflow.llm.byte_bpe import ByteCodec, decode_texts, encode_texts, rank_table
 from stepflow.llm.token_alignment import TokenizerPair, align_tokens, describe_groups, group_sizes, link_statistics, linkable_pairs
-from stepflow.llm.tokens import encoder, tokenizer_file
+from stepflow.llm import tokens
+from stepflow.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 TEXTS = [None, "", " ", " \n\t", "one", "é漢字   x", "<|endoftext|> <s> a", "It's 1234 o'clock...  and\n\nnot late", "word " * 3000, "x" * 5000, "It's 1234", "a \t \t b", " a b ", "a\n b\n\n c", "a \xa0 \xa0 b"]
 
@@ -86,3 +87,16 @@ def test_pieces_give_the_ids_of_whole_texts_for_all_letters_and_blanks(name):
     texts += ["".join(draw.choices(letters, k=draw.randint(1, 14))) for _ in range(20_000)]
     wrong = [t for t in texts if np.frombuffer(encode(t), "<u4").tolist() != whole.encode(t, add_special_tokens=False).ids]
     assert wrong == []
+
+
+def test_a_full_table_of_pieces_keeps_those_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_PIECES", 100)
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text()
+    table, encode, encoded = (own := TextEncoder(definition)).spaced, own.encode, []
+    word = table.word
+    table.word = lambda piece: encoded.append(piece) or word(piece)
+    rare = ["".join(random.Random(k).choices("abcdefgh", k=9)) for k in range(1_000)]
+    for piece in rare:
+        text = f"the common {piece}"
+        assert np.frombuffer(encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded.count("common") == 1 and len(table) + len(table.older) <= 210
