@@ -46,8 +46,8 @@ def _per_series_job(spark, source_dir, work_dir, table, build, files_per_batch,
         build,
         f"{work_dir}/maintain-{table.rpartition('.')[2]}",
         buckets=buckets,
-        # A landed batch writes up to one file per bucket.
-        max_files_per_trigger=files_per_batch * buckets if files_per_batch else None,
+        # A landed batch writes up to one file per bucket, so each step takes one such batch or little more.
+        max_files_per_trigger=buckets if files_per_batch else None,
     ).awaitTermination()
     return read_result(spark, table)
 

@@ -60,9 +60,14 @@ def land_rows(
     buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append a stream of rows to a Parquet store, exactly once, bucketed by series."""
+    """Append a stream of rows to a Parquet store, exactly once, bucketed by series.
+
+    A batch writes one file per bucket, whatever its size. A reader that takes a fixed number of
+    files at a time therefore needs no more steps for larger input.
+    """
     writer = (
         source.withColumn(BUCKET, series_bucket(keys, buckets))
+        .repartition(buckets, BUCKET)
         .writeStream.format("parquet")
         .partitionBy(BUCKET)
         .option("path", store_path)

@@ -10,6 +10,7 @@ from stepflow.plans import rates as R
 from stepflow.plans.reports import stay_category_volumes
 from stepflow.sources.events import INPUT_EVENTS_SCHEMA
 from stepflow.streaming import jobs as S
+from stepflow.streaming.maintain import land_rows
 
 
 def _full_rows(spark):
@@ -67,3 +68,12 @@ def test_streamed_volumes_and_late_counts_equal_batch(spark, tmp_path):
     )
     late = {r.day: r.n_late for r in S.stream_late_rows(spark, source, str(tmp_path / "w2"), f"{ns}.late").collect()}
     assert late[dt.date(2150, 1, 1)] == 9
+
+
+def test_a_landed_batch_has_one_file_per_bucket(spark, tmp_path):
+    source, store = str(tmp_path / "source"), tmp_path / "store"
+    _full_rows(spark).crossJoin(spark.range(50)).drop("id").repartition(6).write.parquet(source)
+    arriving = spark.readStream.schema(INPUT_EVENTS_SCHEMA).parquet(source)
+    land_rows(arriving, str(store), str(tmp_path / "landing"), buckets=2).awaitTermination()
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in store.glob("_bucket=*")] == [1, 1]
+    assert spark.read.parquet(str(store)).count() == 50 * _full_rows(spark).count()
