@@ -16,7 +16,7 @@ from stepflow.plans import quality as Q
 from stepflow.plans.balance import with_output_ml
 from stepflow.plans.rates import amounts_from_rates, fluid_rates
 from stepflow.plans.reports import stay_category_volumes
-from stepflow.sources.events import INPUT_EVENTS_SCHEMA, OUTPUT_EVENTS_SCHEMA, TIMELINE_INPUT_COLUMNS
+from stepflow.sources.events import INPUT_EVENTS_SCHEMA, OUTPUT_EVENTS_SCHEMA, TIMELINE_INPUT_COLUMNS, TIMELINE_INPUT_SCHEMA
 from stepflow.streaming.maintain import (
     DEFAULT_BUCKETS,
     land_rows,
@@ -36,12 +36,13 @@ def _arriving(spark: SparkSession, source_dir: str, schema, files_per_batch: int
 
 def _per_series_job(spark, source_dir, work_dir, table, build, files_per_batch, buckets) -> DataFrame:
     store = f"{work_dir}/received"
-    arriving = _arriving(spark, source_dir, INPUT_EVENTS_SCHEMA, files_per_batch)
+    # Only what ``build`` needs is kept for later steps: the timeline's columns.
+    arriving = _arriving(spark, source_dir, INPUT_EVENTS_SCHEMA, files_per_batch).select(*TIMELINE_INPUT_COLUMNS)
     land_rows(arriving, store, f"{work_dir}/landing", buckets=buckets).awaitTermination()
     recompute_touched_series(
         spark,
         store,
-        INPUT_EVENTS_SCHEMA,
+        TIMELINE_INPUT_SCHEMA,
         table,
         build,
         f"{work_dir}/maintain-{table.rpartition('.')[2]}",
@@ -57,7 +58,7 @@ def stream_fluid_rates(
 ) -> DataFrame:
     """Keep ``table`` equal to the rates timeline of all rows received so far."""
     return _per_series_job(
-        spark, source_dir, work_dir, table, lambda rows: fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS)), files_per_batch, buckets
+        spark, source_dir, work_dir, table, fluid_rates, files_per_batch, buckets
     )
 
 
@@ -70,7 +71,7 @@ def stream_fluid_amounts(
         source_dir,
         work_dir,
         table,
-        lambda rows: amounts_from_rates(fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS))),
+        lambda rows: amounts_from_rates(fluid_rates(rows)),
         files_per_batch,
         buckets,
     )
@@ -85,7 +86,7 @@ def stream_stay_volumes(
         source_dir,
         work_dir,
         table,
-        lambda rows: stay_category_volumes(amounts_from_rates(fluid_rates(rows.select(*TIMELINE_INPUT_COLUMNS)))),
+        lambda rows: stay_category_volumes(amounts_from_rates(fluid_rates(rows))),
         files_per_batch,
         buckets,
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stepflow.operators.prefix import SERIES, series_struct
+from stepflow.operators.prefix import series_struct
 from stepflow.operators.timeline import SERIES_KEYS
 from stepflow.sources.tables import (
     materialize_partitioned,
@@ -46,12 +46,28 @@ BUCKET = "_bucket"
 # and rewrites only the buckets holding series it touches.
 DEFAULT_BUCKETS = 64
 
+# Touched series are marked in so many 64-bit words, which every task can hold.
+MARK_WORDS = 1 << 17
+
 
 def series_bucket(keys=SERIES_KEYS, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Hash bucket of a series: a small, stable number shared by all its rows."""
     return F.pmod(F.xxhash64(series_struct(keys)), F.lit(buckets))
 
 
+def _mark(keys) -> tuple[Column, Column]:
+    """The word that marks a series, and its bit in there. Few series share both."""
+    hashed = F.xxhash64(series_struct(keys))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(MARK_WORDS)), bit
+
+
+def touched_marks(batch: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """The marks of all series in a batch: at most MARK_WORDS rows, however many series there are."""
+    word, bit = _mark(keys)
+    return batch.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+
+
 def land_rows(
     source: DataFrame,
     store_path: str,
@@ -97,6 +113,10 @@ def recompute_touched_series(
     a batch reads only the stored rows of the buckets it touches, rebuilds
     only the series it touches, and re-points only those buckets' partitions
     of the result table. Other buckets are neither read nor rewritten.
+
+    Touched series are told by marks of bounded size, so stored rows and
+    results are picked where they are read, without a shuffle. A series that
+    shares its mark with a touched one is rebuilt too, which changes nothing.
     """
     stored_schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
     if not table_exists(spark, result_table):
@@ -108,17 +128,17 @@ def recompute_touched_series(
     arriving = reader.parquet(store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(F.col(BUCKET), series_struct(keys).alias(SERIES)).distinct()
         # At most ``buckets`` small integers reach the Spark driver.
-        hit = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
+        hit = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not hit:
             return
         in_hit = F.col(BUCKET).isin(hit)
-        stored_rows = spark.read.schema(stored_schema).parquet(store_path).filter(in_hit)
-        rows = stored_rows.withColumn(SERIES, series_struct(keys)).join(touched, [BUCKET, SERIES], "left_semi")
-        fresh = build(rows.drop(SERIES, BUCKET)).withColumn(BUCKET, series_bucket(keys, buckets).cast("int"))
-        old = spark.table(result_table).filter(in_hit).withColumn(SERIES, series_struct(keys))
-        kept = old.join(touched, [BUCKET, SERIES], "left_anti").drop(SERIES)
+        word, bit = _mark(keys)
+        marks = F.broadcast(touched_marks(batch, keys))
+        touched = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = spark.read.schema(stored_schema).parquet(store_path).filter(in_hit).join(marks, touched, "left_semi")
+        fresh = build(rows.drop(BUCKET)).withColumn(BUCKET, series_bucket(keys, buckets).cast("int"))
+        kept = spark.table(result_table).filter(in_hit).join(marks, touched, "left_anti")
         replace_partitions(kept.unionByName(fresh), result_table, BUCKET, hit)
         set_table_property(spark, result_table, LAST_BATCH, str(batch_id))
 

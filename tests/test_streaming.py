@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 import worked_examples as W
 from stepflow.plans import rates as R
 from stepflow.plans.reports import stay_category_volumes
-from stepflow.sources.events import INPUT_EVENTS_SCHEMA
+from stepflow.sources.events import INPUT_EVENTS_SCHEMA, TIMELINE_INPUT_COLUMNS
 from stepflow.streaming import jobs as S
+from stepflow.streaming import maintain
 from stepflow.streaming.maintain import land_rows
 
 
@@ -77,3 +78,23 @@ def test_a_landed_batch_has_one_file_per_bucket(spark, tmp_path):
     land_rows(arriving, str(store), str(tmp_path / "landing"), buckets=2).awaitTermination()
     assert [len(list(bucket.glob("*.parquet"))) for bucket in store.glob("_bucket=*")] == [1, 1]
     assert spark.read.parquet(str(store)).count() == 50 * _full_rows(spark).count()
+
+
+def test_marks_of_touched_series_stay_small_and_lose_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintain, "MARK_WORDS", 2)
+    many = spark.range(5000).select(F.col("id").alias("subject_id"), F.lit(1).alias("hadm_id"), F.lit(None).cast("long").alias("stay_id"))
+    assert maintain.touched_marks(many).count() == 2
+    # With so few marks, series that share one are rebuilt together; the table is the same.
+    source, ns = str(tmp_path / "source"), f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE {ns}")
+    _full_rows(spark).repartitionByRange(3, "storetime").write.parquet(source)
+    found = S.stream_fluid_rates(spark, source, str(tmp_path / "work"), f"{ns}.rates", buckets=2)
+    assert _rows(found) == _rows(R.fluid_rates(W.input_frame(spark)))
+
+
+def test_landed_rows_hold_only_the_columns_of_the_timeline(spark, tmp_path):
+    source, work, ns = str(tmp_path / "source"), str(tmp_path / "work"), f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE {ns}")
+    _full_rows(spark).write.parquet(source)
+    S.stream_fluid_rates(spark, source, work, f"{ns}.rates", buckets=2)
+    assert set(spark.read.parquet(f"{work}/received").columns) == {*TIMELINE_INPUT_COLUMNS, maintain.BUCKET}
