@@ -1,28 +1,45 @@
 """The largest fall of the fluid balance in each intensive-care stay, to study fluid removal.
 
 Between charted changes the balance is a straight line, so peaks and troughs only occur at the minute
-of a change. The balance there, and its highest value so far, are running aggregates over slices of
-a day, which spreads a long stay over many tasks.
+of a change. Each day of a stay is worked out by itself, which spreads a long stay over many tasks: it
+begins with the rate and balance that the days before leave behind. What a day adds to the search is
+one row: its highest and lowest balance and the largest fall inside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepflow.functions import from_minute_index, minute_index
-from stepflow.operators.prefix import CHUNK, SERIES, running_aggregate
+from stepflow.operators.prefix import SERIES, series_struct
 from stepflow.plans.balance import with_output_ml
 from stepflow.plans.overload import STAY_ENDS_SQL, stay_hours
 
 # Balances are compared to this many decimals of a mL.
 DECIMALS = 6
 
+DAY = 1440
+
+
+def _day_starts(changes: DataFrame) -> DataFrame:
+    """For each day with changes but a stay's first: the rate and balance it begins with, as one more change."""
+    rest = F.col("_ml") + F.col("_rate") * ((F.col("day") + 1) * DAY - F.col("minute")) / 60
+    # A key of its own: Spark takes a union of tables dealt by stay_id for dealt alike, and would add up its parts one by one.
+    days = changes.groupBy(series_struct(["stay_id"]).alias(SERIES), "day").agg(F.sum("_rate").alias("_rate"), F.sum(rest).alias("_volume"))
+    order = Window.partitionBy(SERIES).orderBy("day")
+    days = days.withColumns({"_running": F.sum("_rate").over(order), "_next": F.lead("day").over(order)})
+    # The rate that ran before lasts all day, and the last one until the next day with changes.
+    gain = F.col("_volume") + ((F.col("_running") - F.col("_rate")) + F.col("_running") * (F.col("_next") - F.col("day") - 1)) * DAY / 60
+    started = days.withColumn("_balance", F.sum(gain).over(order)).filter(F.col("_next").isNotNull())
+    return started.select(f"{SERIES}.stay_id", (F.col("_next") * DAY).alias("minute"), F.col("_running").alias("_rate"), F.col("_balance").alias("_ml"), F.col("_next").alias("day"))
+
 
 def balance_points(rates: DataFrame, outputs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The balance at a stay's first and last minute and wherever its course changes: stay_id, minute, balance.
+    """The balance at a stay's first and last minute and wherever its course changes: stay_id, day, minute, balance.
 
-    ``minute`` counts from the start of the stay. Output lowers the balance from the minute after it was charted.
+    ``minute`` counts from the start of the stay, as do its days. Output lowers the balance from the minute
+    after it was charted. A minute with several changes has several equal rows.
     """
     span = bounds.select("stay_id", "_start", "_minutes")
 
@@ -39,12 +56,18 @@ def balance_points(rates: DataFrame, outputs: DataFrame, bounds: DataFrame) -> D
     output = charted.select("stay_id", points((at, none, none), (at + 1, none, -F.col("_ml"))))
     ends = span.select("stay_id", points((F.lit(0), none, none), (F.col("_minutes"), none, none)))
 
-    changes = intake.union(output).union(ends).groupBy("stay_id", "minute").agg(F.sum("_rate").alias("_rate"), F.sum("_ml").alias("_ml"))
-    changes = changes.withColumns({SERIES: F.struct("stay_id"), CHUNK: F.floor(F.col("minute") / 1440)})
-    stepped = running_aggregate(changes, "minute", {"_running": ("_rate", "sum")}, prev_order="_before")
-    gain = (F.col("_running") - F.col("_rate")) * (F.col("minute") - F.col("_before")) / 60
-    stepped = stepped.withColumn("_gain", F.coalesce(gain, none) + F.col("_ml"))
-    return running_aggregate(stepped, "minute", {"balance": ("_gain", "sum")}).select(SERIES, CHUNK, "stay_id", "minute", "balance")
+    changes = intake.union(output).union(ends).withColumn("day", F.floor(F.col("minute") / DAY))
+    so_far = Window.partitionBy("stay_id", "day").orderBy("minute")
+    into = F.col("minute") - F.col("day") * DAY
+    flowed = into * F.sum("_rate").over(so_far) - F.sum(F.col("_rate") * into).over(so_far)
+    dealt = changes.union(_day_starts(changes)).repartition("stay_id", "day")
+    return dealt.select("stay_id", "day", "minute", (F.sum("_ml").over(so_far) + flowed / 60).alias("balance"))
+
+
+def _fall(peak: Column, minute: Column, balance: Column) -> Column:
+    """A fall from a peak to the balance at a minute; the largest of these structs is the one that counts."""
+    fall = F.round(peak["balance"] - balance, DECIMALS)
+    return F.struct(fall.alias("fall"), (-minute).alias("before"), peak.alias("peak"), balance.alias("trough"))
 
 
 def balance_turning_points(rates: DataFrame, outputs: DataFrame, stays: DataFrame) -> DataFrame:
@@ -54,10 +77,15 @@ def balance_turning_points(rates: DataFrame, outputs: DataFrame, stays: DataFram
     never falls has a fall of 0 and NULL for the rest.
     """
     bounds = stay_hours(rates, outputs, stays)
-    points = balance_points(rates, outputs, bounds).withColumn("_here", F.struct(F.round("balance", DECIMALS).alias("level"), "minute", "balance"))
-    points = running_aggregate(points, "minute", {"_peak": ("_here", "max")})
-    fall = F.round(F.col("_peak.balance") - F.col("balance"), DECIMALS)
-    found = points.groupBy("stay_id").agg(F.max(F.struct(fall.alias("fall"), (-F.col("minute")).alias("before"), F.col("_peak").alias("peak"), F.col("balance").alias("trough"))).alias("_f"))
+    here = F.struct(F.round("balance", DECIMALS).alias("level"), "minute", "balance")
+    points = balance_points(rates, outputs, bounds).withColumn("_here", here)
+    points = points.withColumn("_peak", F.max("_here").over(Window.partitionBy("stay_id", "day").orderBy("minute")))
+    inside = _fall(F.col("_peak"), F.col("minute"), F.col("balance"))
+    days = points.groupBy("stay_id", "day").agg(F.max("_here").alias("_high"), F.min("_here").alias("_low"), F.max(inside).alias("_inside"))
+    earlier = Window.partitionBy("stay_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_earlier", F.max("_high").over(earlier))
+    across = F.when(F.col("_earlier").isNotNull(), _fall(F.col("_earlier"), F.col("_low.minute"), F.col("_low.balance")))
+    found = days.groupBy("stay_id").agg(F.max(F.greatest("_inside", across)).alias("_f"))
     fell = F.col("_f.fall") > 0
     return bounds.join(found, "stay_id").select(
         "stay_id",
