@@ -7,10 +7,11 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stepflow.llm import benchmark_leaks, fuzzy_lines, huffman
+from stepflow.llm import benchmark_leaks, fuzzy_lines, huffman, repeated_spans
 from stepflow.llm.benchmark_leaks import benchmark_passages, benchmark_report
 from stepflow.llm.components import connected_components
 from stepflow.llm.fuzzy_lines import few_edits, without_repeated_lines
@@ -21,7 +22,7 @@ from stepflow.llm.packing import pack_documents, plan_sequences
 from stepflow.llm.repeated_spans import without_repeated_spans
 from stepflow.llm.repetition import repetition_rules
 from stepflow.llm.token_files import read_token_files, write_token_files
-from stepflow.llm.textarrays import word_hashes
+from stepflow.llm.textarrays import SLICE_BYTES, word_hashes
 from stepflow.llm.tokens import encoder, tokenizer_file
 from stepflow.llm.toxicity import toxicity_scores, train_severity
 
@@ -338,3 +339,11 @@ def test_hashing_words_takes_little_memory():
     tracemalloc.stop()
     assert first.tolist() == [0, 801 * 500 + 1] and (hashes[:-501].reshape(800, 500) == hashes[-500:]).all()
     assert peak < 16 * len(data)
+
+
+def test_long_texts_are_cut_some_at_a_time():
+    spans = [{"start": 0, "end": 400}]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": k, "text": "x" * 500_000, "spans": spans} for k in range(20)])
+    cut = list(repeated_spans._cut([batch]))
+    assert sum(part.num_rows for part in cut) == 20
+    assert max(part.nbytes for part in cut) <= SLICE_BYTES + 10_000
