@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stepflow.llm.fuzzy_lines import _PLAIN
+from stepflow.llm.scratch import discard, rows_per_batch, stored
 from stepflow.llm.textarrays import mix, seeded, slices, text_bytes, word_hashes
 
 GRADES = 3
 TRAINING_TEXTS = 20_000
 MOST_FEATURES = 600
 LEAST_TEXTS = 4
+ROWS_PER_BATCH = 512
 
 _BYTES = seeded(8, 51)
 
@@ -60,6 +62,36 @@ def _training_rows(batches):
         yield pa.record_batch([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "features"])
 
 
+def _telling_features(sets: DataFrame) -> np.ndarray:
+    """The features, ascending, that tell toxic training texts best from others; at most MOST_FEATURES reach the driver."""
+    texts = sets.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
+
+    def counts(batches):
+        for batch in batches:
+            found = batch.column("features").to_pylist()
+            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(s) // 4 for s in found])
+            names, at = np.unique(np.frombuffer(b"".join(found), np.uint32), return_inverse=True)
+            bad = np.bincount(at, toxic, len(names)).astype(np.int64)
+            yield pa.record_batch([pa.array(names.astype(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(names)) - bad)], ["feature", "bad", "clean"])
+
+    share = (F.col("bad") / max(1, texts["toxic"])) / ((F.col("clean") + 0.5) / max(1, texts["all"] - texts["toxic"]))
+    found = sets.mapInArrow(counts, "feature long, bad long, clean long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+    best = found.withColumn("share", share).where((F.col("bad") >= LEAST_TEXTS) & (F.col("share") > 5))
+    best = best.orderBy((F.col("bad") * F.log("share")).desc(), "feature").limit(MOST_FEATURES).select("feature")
+    return np.sort(best.toArrow()["feature"].to_numpy()).astype(np.uint32)
+
+
+def _held(features: np.ndarray):
+    """Rows (toxic, held): a bit for each of these features, set if the text has it."""
+
+    def rows(batches):
+        for batch in batches:
+            held = [np.packbits(np.isin(features, np.frombuffer(s, np.uint32))).tobytes() for s in batch.column("features").to_pylist()]
+            yield pa.record_batch([batch.column("toxic"), pa.array(held, pa.binary())], ["toxic", "held"])
+
+    return rows
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -82,27 +114,22 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 250, rate: float
 def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
     """Fit on at most TRAINING_TEXTS labelled texts, chosen by a hash of their ids.
 
+    The driver gets no texts and no sets of words: only a bit for each text and telling feature.
     Labels with a NULL id or value are ignored. Without toxic examples every text gets severity 0.
     """
     chosen = labels.select(F.col(id_col).cast("long").alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropna()
     chosen = chosen.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("toxic", "text").mapInArrow(_training_rows, "toxic int, features binary").toPandas()
-    toxic = rows["toxic"].to_numpy(bool)
-    sets = [np.frombuffer(s, np.uint32) for s in rows["features"]]
+    sets = stored(texts.join(F.broadcast(chosen), "id").select("toxic", "text").mapInArrow(_training_rows, "toxic int, features binary"), "features")
+    with rows_per_batch(docs.sparkSession, ROWS_PER_BATCH):
+        features = _telling_features(sets)
+        rows = sets.mapInArrow(_held(features), "toxic int, held binary").toArrow()
+    discard(sets)
+    toxic = rows["toxic"].to_numpy().astype(bool)
     if not toxic.any():
         return SeverityModel(np.zeros(0, np.uint32), np.zeros(0), np.full(GRADES, 30.0))
-    found, bad = np.unique(np.concatenate([s for s, t in zip(sets, toxic) if t]), return_counts=True)
-    clean = np.zeros(len(found), np.int64)
-    for s, t in zip(sets, toxic):
-        if not t and len(found):
-            at = np.minimum(np.searchsorted(found, s), len(found) - 1)
-            clean[at[found[at] == s]] += 1
-    share = (bad / toxic.sum()) / ((clean + 0.5) / max(1, (~toxic).sum()))
-    score = np.where((bad >= LEAST_TEXTS) & (share > 5), bad * np.log(share), 0)
-    best = np.sort(np.argsort(-score, kind="stable")[: min(MOST_FEATURES, int((score > 0).sum()))])
-    features = found[best]
-    x = np.stack([np.isin(features, s) for s in sets]).astype(np.float32)
+    held = np.frombuffer(b"".join(rows["held"].to_pylist()), np.uint8).reshape(len(toxic), -1)
+    x = np.unpackbits(held, axis=1, count=len(features)).astype(np.float32)
     hits = x.sum(1)
     cuts = np.quantile(hits[toxic], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic, 1 + (hits[:, None] > cuts).sum(1), 0)

@@ -1,5 +1,6 @@
 """Operators against brute force, exact round trips and held-out labels, on small made-up texts."""
 
+import pickle
 import random
 import tracemalloc
 import zlib
@@ -293,6 +294,24 @@ def test_toxicity_on_held_out_texts(documents):
     assert all(r.kept for r in toxicity_scores(documents(*ODD), train_severity(docs, labels.limit(0))).collect())
 
 
+def test_toxicity_training_brings_little_to_the_driver(documents, monkeypatch):
+    """Made-up long texts; each has thousands of features, of which few tell anything."""
+    docs = documents(*[" ".join(words(2000, k) + ["rudeword"] * (k % 2)) for k in range(60)])
+    kind, fetched = type(docs), []
+    for name in ("toArrow", "toPandas"):
+
+        def fetch(df, real=getattr(kind, name)):
+            rows = real(df)
+            fetched.append(len(pickle.dumps(rows)))
+            return rows
+
+        monkeypatch.setattr(kind, name, fetch)
+    model = train_severity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert len(model.features) and sum(fetched) < 60_000
+    plain = documents(*["same words"] * 8)
+    assert not len(train_severity(plain, plain.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))).features)
+
+
 def test_languages_on_held_out_texts(documents):
     """Made-up languages: two alphabets."""
     docs = documents(*[" ".join(words(60, k, "abcdef" if k % 2 else "uvwxyz")) for k in range(300)])
